@@ -68,3 +68,27 @@ def top_users_per_window_of(user_actions: DataFrame, size: str = "30 seconds", n
 def top_users_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most active users in each 30-second event-time window."""
     return top_users_per_window_of(read_table(spark, base_dir, "user_actions"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+CARD_ADJACENT_PURCHASES_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM card_events),
+l AS (SELECT card_id, event_id, ts, location, action,
+             lag(event_id) OVER w AS p_id, lag(ts) OVER w AS p_ts, lag(location) OVER w AS p_loc,
+             lag(action) OVER w AS p_action
+      FROM e WINDOW w AS (PARTITION BY card_id ORDER BY ts, event_id))
+SELECT card_id, p_id AS first_event_id, event_id AS second_event_id, p_ts AS first_ts, ts AS second_ts
+FROM l WHERE p_id IS NOT NULL AND action = 'purchase' AND p_action = 'purchase'
+  AND location IS NOT NULL AND p_loc IS NOT NULL AND location <> p_loc
+  AND ts < p_ts + INTERVAL 10 MINUTE
+"""
+
+TOP_USERS_PER_WINDOW_SQL = """
+WITH c AS (SELECT CAST(floor(ts_ms / 30000.0) AS BIGINT) * 30000 AS ws, username, count(*) AS cnt
+           FROM user_actions GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, username ASC) AS rank FROM c)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 30000) * 1000) AS window_end,
+       CAST(rank AS INTEGER) AS rank, username, cnt
+FROM r WHERE rank <= 3
+"""

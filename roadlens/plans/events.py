@@ -277,3 +277,163 @@ def days_since_violation_of(violations: DataFrame, passes: DataFrame) -> DataFra
 def days_since_violation(spark: SparkSession, base_dir: str) -> DataFrame:
     return days_since_violation_of(read_table(spark, base_dir, "violations"),
                                    read_table(spark, base_dir, "passes"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+_DISTINCT = "SELECT DISTINCT ON (pass_id) * FROM passes"
+_CAR_PASSES = "SELECT DISTINCT ON (pass_id) * FROM passes WHERE car IS NOT NULL"
+
+PREVIOUS_PASS_SQL = f"""
+WITH p AS ({_CAR_PASSES})
+SELECT pass_id, car, monitor_id, lag(pass_id) OVER w AS prev_pass_id, lag(monitor_id) OVER w AS prev_monitor_id,
+       action_time - lag(action_time) OVER w AS gap_s
+FROM p WINDOW w AS (PARTITION BY car ORDER BY action_time, pass_id)
+"""
+
+RUNNING_MAX_SPEED_SQL = f"""
+WITH p AS ({_CAR_PASSES})
+SELECT pass_id, car, speed, max(speed) OVER (PARTITION BY car ORDER BY action_time, pass_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_speed
+FROM p
+"""
+
+RUNNING_FASTEST_PASS_SQL = f"""
+WITH p AS ({_CAR_PASSES}),
+b AS (SELECT pass_id, car,
+             max(CASE WHEN speed IS NOT NULL THEN {{'s': speed, 't': -action_time, 'i': -pass_id,
+                                                    'id': pass_id, 'm': monitor_id}} END)
+               OVER (PARTITION BY car ORDER BY action_time, pass_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+      FROM p)
+SELECT pass_id, car, best.id AS best_pass_id, best.s AS best_speed, best.m AS best_monitor_id FROM b
+"""
+
+PASS_COUNT_CHANGELOG_SQL = f"""
+WITH p AS (SELECT monitor_id, row_number() OVER (PARTITION BY monitor_id ORDER BY arrival_time, pass_id) AS seq
+           FROM ({_DISTINCT}))
+SELECT monitor_id, seq, true AS is_add, seq AS pass_count FROM p
+UNION ALL
+SELECT monitor_id, seq, false AS is_add, seq - 1 AS pass_count FROM p WHERE seq > 1
+"""
+
+DISTINCT_CARS_PER_MONITOR_WINDOW_SQL = """
+WITH p AS (SELECT monitor_id, car, CAST(floor(action_time / 3600.0) AS BIGINT) * 3600 AS ws
+           FROM passes WHERE car IS NOT NULL)
+SELECT monitor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3600) * 1000000) AS window_end,
+       count(DISTINCT car) AS car_count
+FROM p GROUP BY monitor_id, ws
+"""
+
+PASS_COUNTS_TUMBLING_SQL = f"""
+WITH p AS (SELECT monitor_id, speed, CAST(floor(action_time / 600.0) AS BIGINT) * 600 AS ws FROM ({_DISTINCT}))
+SELECT monitor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 600) * 1000000) AS window_end,
+       count(*) AS pass_count, sum(speed) AS speed_sum
+FROM p GROUP BY monitor_id, ws
+"""
+
+PASS_COUNTS_ARRIVAL_WINDOW_SQL = f"""
+WITH p AS (SELECT monitor_id, speed, CAST(floor(epoch_us(arrival_time) / 60000000.0) AS BIGINT) * 60 AS ws
+           FROM ({_DISTINCT}))
+SELECT monitor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
+       count(*) AS pass_count, sum(speed) AS speed_sum
+FROM p GROUP BY monitor_id, ws
+"""
+
+CUMULATIVE_PASS_COUNTS_SQL = f"""
+WITH p AS (SELECT monitor_id, speed, CAST(floor(action_time / 86400.0) AS BIGINT) * 86400 AS d,
+                  CAST(floor((action_time - CAST(floor(action_time / 86400.0) AS BIGINT) * 86400) / 3600.0) AS INTEGER) AS h
+           FROM ({_DISTINCT})),
+days AS (SELECT monitor_id, d, min(h) AS first_h FROM p GROUP BY monitor_id, d),
+steps AS (SELECT monitor_id, d, unnest(range(first_h + 1, 25)) AS k FROM days)
+SELECT s.monitor_id, make_timestamp(s.d * 1000000) AS window_start,
+       make_timestamp((s.d + s.k * 3600) * 1000000) AS window_end,
+       count(*) AS pass_count, sum(p.speed) AS speed_sum
+FROM steps s JOIN p ON p.monitor_id = s.monitor_id AND p.d = s.d AND p.h < s.k
+GROUP BY s.monitor_id, s.d, s.k
+"""
+
+CAR_SESSIONS_SQL = f"""
+WITH p AS ({_CAR_PASSES}),
+g AS (SELECT *, CASE WHEN lag(action_time) OVER w IS NULL OR action_time - lag(action_time) OVER w > 10
+                     THEN 1 ELSE 0 END AS new_session
+      FROM p WINDOW w AS (PARTITION BY car ORDER BY action_time, pass_id)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY car ORDER BY action_time, pass_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT car, make_timestamp(min(action_time) * 1000000) AS session_start,
+       make_timestamp((max(action_time) + 10) * 1000000) AS session_end,
+       count(*) AS pass_count, sum(speed) AS speed_sum
+FROM s GROUP BY car, sid
+"""
+
+SPEED_SUM_PER_5_PASSES_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY car ORDER BY action_time, pass_id) AS pos
+           FROM ({_CAR_PASSES}))
+SELECT car, CAST(floor((pos - 1) / 5) AS BIGINT) + 1 AS group_no, sum(speed) AS speed_sum,
+       max(CASE WHEN pos % 5 = 0 THEN pass_id END) AS last_pass_id
+FROM p GROUP BY car, CAST(floor((pos - 1) / 5) AS BIGINT) + 1 HAVING count(*) = 5
+"""
+
+SPEED_SUM_LAST5_EVERY2_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER w AS pos,
+                  sum(speed) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s5
+           FROM ({_CAR_PASSES}) WINDOW w AS (PARTITION BY car ORDER BY action_time, pass_id))
+SELECT car, pos AS position, pass_id, s5 AS speed_sum FROM p WHERE pos % 2 = 0
+"""
+
+SPEED_THRESHOLD_HISTORY_SQL = f"""
+WITH r AS (SELECT car, pass_id, row_number() OVER w AS k,
+                  list(speed) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS speeds
+           FROM ({_CAR_PASSES}) WHERE speed > 200
+           WINDOW w AS (PARTITION BY car ORDER BY action_time, pass_id))
+SELECT car, pass_id, speeds FROM r WHERE k >= 3
+"""
+
+WATERMARK_PROGRESS_SQL = f"""
+SELECT pass_id, max(action_time) OVER (ORDER BY arrival_time, pass_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5 AS watermark
+FROM ({_DISTINCT})
+"""
+
+_CLASSIFIED = f"""
+WITH p AS (SELECT pass_id, monitor_id, action_time,
+                  max(action_time) OVER (ORDER BY arrival_time, pass_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60 AS wm,
+                  CAST(floor(action_time / 600.0) AS BIGINT) * 600 AS ws
+           FROM ({_DISTINCT})),
+c AS (SELECT *, CASE WHEN wm IS NULL OR wm < ws + 600 THEN 'on_time'
+                     WHEN wm < ws + 900 THEN 'late' ELSE 'too_late' END AS cls FROM p)
+"""
+
+LATE_WINDOW_FIRINGS_SQL = _CLASSIFIED + """,
+w AS (SELECT monitor_id, ws, CAST(sum(CASE WHEN cls = 'on_time' THEN 1 ELSE 0 END) AS BIGINT) AS o,
+             CAST(sum(CASE WHEN cls = 'late' THEN 1 ELSE 0 END) AS BIGINT) AS k
+      FROM c WHERE cls <> 'too_late' GROUP BY monitor_id, ws),
+f AS (SELECT monitor_id, ws, unnest(range(CASE WHEN o > 0 THEN o ELSE 1 END, o + k + 1)) AS pass_count,
+             CASE WHEN o > 0 THEN o ELSE 1 END AS first_count FROM w)
+SELECT monitor_id, make_timestamp(ws * 1000000) AS window_start,
+       CAST(pass_count - first_count AS INTEGER) AS firing_no, CAST(pass_count AS BIGINT) AS pass_count
+FROM f
+"""
+
+TOO_LATE_PASSES_SQL = _CLASSIFIED + """
+SELECT pass_id, monitor_id, action_time, make_timestamp(ws * 1000000) AS window_start, wm AS watermark
+FROM c WHERE cls = 'too_late'
+"""
+
+PASS_AREA_NAMES_SQL = f"""
+SELECT p.pass_id, p.area_id, CASE WHEN a.area_id IS NULL THEN '未知' ELSE a.area_name END AS area_name
+FROM ({_DISTINCT}) p LEFT JOIN areas a ON p.area_id = a.area_id
+"""
+
+PASS_MONITOR_INNER_LOOKUP_SQL = f"""
+SELECT p.pass_id, p.monitor_id, m.speed_limit, m.road_id AS monitor_road_id, m.area_id AS monitor_area_id
+FROM ({_DISTINCT}) p JOIN monitors m ON p.monitor_id = m.monitor_id
+"""
+
+DAYS_SINCE_VIOLATION_SQL = """
+WITH l AS (SELECT car, max(action_time) AS last_pass_time FROM passes WHERE car IS NOT NULL GROUP BY car)
+SELECT v.violation_id, v.car, l.last_pass_time,
+       CAST(trunc((l.last_pass_time * 1000 - v.create_time) / 86400000.0) AS BIGINT) AS days
+FROM violations v LEFT JOIN l ON v.car = l.car
+"""

@@ -107,3 +107,109 @@ def formatted_times(passes: DataFrame) -> DataFrame:
 def format_pass_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pass times as epoch numbers and as yyyy-MM-dd HH:mm:ss text in UTC."""
     return formatted_times(read_table(spark, base_dir, "passes"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+_CSV_PARSED = r"""
+SELECT topic, partition, "offset",
+       coalesce(ok, false) AS ok,
+       CASE WHEN ok THEN CAST(f[1] AS BIGINT) END AS action_time,
+       CASE WHEN ok THEN nullif(f[2], '') END AS monitor_id,
+       CASE WHEN ok THEN nullif(f[3], '') END AS camera_id,
+       CASE WHEN ok THEN nullif(f[4], '') END AS car,
+       CASE WHEN ok THEN TRY_CAST(nullif(f[5], '') AS DOUBLE) END AS speed,
+       CASE WHEN ok THEN nullif(f[6], '') END AS road_id,
+       CASE WHEN ok THEN nullif(f[7], '') END AS area_id
+FROM (SELECT *, value IS NOT NULL AND len(f) = 7 AND regexp_full_match(f[1], '-?[0-9]+')
+                AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                AND (f[5] = '' OR regexp_full_match(f[5], '[+-]?[0-9]+(\.[0-9]+)?')) AS ok
+      FROM (SELECT *, CASE WHEN len(string_split(value, ',')) = 8 AND string_split(value, ',')[8] = ''
+                           THEN string_split(value, ',')[1:7] ELSE string_split(value, ',') END AS f
+            FROM pass_messages WHERE topic = 'car_pass_csv'))
+"""
+
+
+def _json_field(camel: str, snake: str | None, kind: str) -> str:
+    if snake is None:
+        return f"json_{kind}(jv, '$.{camel}')"
+    return (f"CASE WHEN json_exists(jv, '$.{camel}') THEN json_{kind}(jv, '$.{camel}') "
+            f"ELSE json_{kind}(jv, '$.{snake}') END")
+
+
+_JSON_PARSED = f"""
+SELECT topic, partition, "offset", coalesce(ok, false) AS ok,
+       CASE WHEN ok THEN TRY_CAST(at_text AS BIGINT) END AS action_time,
+       CASE WHEN ok THEN {_json_field('monitorId', 'monitor_id', 'extract_string')} END AS monitor_id,
+       CASE WHEN ok THEN {_json_field('cameraId', 'camera_id', 'extract_string')} END AS camera_id,
+       CASE WHEN ok THEN {_json_field('car', None, 'extract_string')} END AS car,
+       CASE WHEN ok THEN TRY_CAST({_json_field('speed', None, 'extract_string')} AS DOUBLE) END AS speed,
+       CASE WHEN ok THEN {_json_field('roadId', 'road_id', 'extract_string')} END AS road_id,
+       CASE WHEN ok THEN {_json_field('areaId', 'area_id', 'extract_string')} END AS area_id
+FROM (SELECT *, jv IS NOT NULL AND at_type IN ('UBIGINT', 'BIGINT') AND TRY_CAST(at_text AS BIGINT) IS NOT NULL
+                AND (speed_type IS NULL OR speed_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')) AS ok
+      FROM (SELECT *,
+                   {_json_field('actionTime', 'action_time', 'type')} AS at_type,
+                   {_json_field('actionTime', 'action_time', 'extract_string')} AS at_text,
+                   {_json_field('speed', None, 'type')} AS speed_type
+            FROM (SELECT *, CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT'
+                                                                  THEN value END END AS jv
+                  FROM pass_messages WHERE topic = 'car_pass_json')))
+"""
+
+INGEST_PASS_CSV_SQL = f"SELECT * EXCLUDE (topic) FROM ({_CSV_PARSED})"
+INGEST_PASS_JSON_SQL = f"SELECT * EXCLUDE (topic) FROM ({_JSON_PARSED})"
+INGEST_PER_TOPIC_SQL = f"""
+{_CSV_PARSED} UNION ALL {_JSON_PARSED}
+UNION ALL
+SELECT topic, partition, "offset", false, NULL::BIGINT, NULL, NULL, NULL, NULL::DOUBLE, NULL, NULL
+FROM pass_messages WHERE topic NOT IN ('car_pass_csv', 'car_pass_json')
+"""
+
+PUBLISH_PASSES_SQL = """
+SELECT pass_id, car AS key,
+       concat_ws(',', coalesce(CAST(action_time AS VARCHAR), ''), coalesce(monitor_id, ''), coalesce(camera_id, ''),
+                 coalesce(car, ''), coalesce(CAST(speed AS VARCHAR), ''), coalesce(road_id, ''),
+                 coalesce(area_id, '')) AS value
+FROM (SELECT DISTINCT ON (pass_id) * FROM passes)
+"""
+
+UNION_PASS_FEEDS_SQL = f"""
+SELECT 'table' AS source, action_time, monitor_id, camera_id, car, speed, road_id, area_id FROM passes
+UNION ALL
+SELECT 'topic', action_time, monitor_id, camera_id, car, speed, road_id, area_id
+FROM ({INGEST_PER_TOPIC_SQL}) WHERE ok
+"""
+
+CONNECT_PASSES_AND_VIOLATIONS_SQL = """
+SELECT 'pass' AS kind, car, action_time * 1000 AS event_ms, monitor_id AS detail FROM passes
+UNION ALL
+SELECT 'violation', car, create_time, violation FROM violations
+"""
+
+VALIDATE_PASSES_SQL = r"""
+SELECT pass_id, reason IS NULL AS valid, reason
+FROM (SELECT pass_id,
+             CASE WHEN car IS NULL OR regexp_full_match(car, '[\p{Z}\t\n\x{0B}\f\r\x{85}]*') THEN 'car_missing'
+                  WHEN speed IS NULL THEN 'speed_missing'
+                  WHEN speed < 0 THEN 'speed_negative' END AS reason
+      FROM (SELECT DISTINCT ON (pass_id) * FROM passes))
+"""
+
+DEDUPLICATE_PASSES_SQL = """
+WITH p AS (SELECT DISTINCT ON (pass_id) * FROM passes),
+a AS (SELECT *, row_number() OVER (PARTITION BY car, monitor_id, action_time ORDER BY arrival_time, pass_id) AS rn
+      FROM p WHERE car IS NOT NULL)
+SELECT pass_id, action_time, monitor_id, camera_id, car, speed, road_id, area_id, arrival_time FROM a WHERE rn = 1
+UNION ALL
+SELECT pass_id, action_time, monitor_id, camera_id, car, speed, road_id, area_id, arrival_time FROM p
+WHERE car IS NULL
+"""
+
+FORMAT_PASS_TIMES_SQL = """
+SELECT pass_id, strftime(make_timestamp(action_time * 1000000), '%Y-%m-%d %H:%M:%S') AS action_text,
+       action_time * 1000 AS action_ms,
+       strftime(make_timestamp(epoch_us(arrival_time)), '%Y-%m-%d %H:%M:%S') AS arrival_text,
+       CAST(floor(epoch_us(arrival_time) / 1000.0) AS BIGINT) AS arrival_ms
+FROM (SELECT DISTINCT ON (pass_id) * FROM passes)
+"""

@@ -111,11 +111,14 @@ def traffic_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
 def slowest_monitors(congestion: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` slowest monitors per window; the busier wins a tie, then the lower id.
 
+    Means are compared at 9 decimals: a double sum depends on the order of
+    addition, which depends on partitioning, so two equal means could
+    otherwise differ in their last bit and rank differently from run to run.
     ``row_number() <= n`` lets Spark cut each partition to its top rows
     before the shuffle (WindowGroupLimit).
     """
     w = Window.partitionBy("end_time").orderBy(
-        F.col("avg_speed").asc_nulls_last(), F.col("car_count").desc(), F.col("monitor_id").asc())
+        F.round("avg_speed", 9).asc_nulls_last(), F.col("car_count").desc(), F.col("monitor_id").asc())
     return (congestion.withColumn("rn", F.row_number().over(w))
             .where(F.col("rn") <= n)
             .select("start_time", "end_time", "monitor_id", "avg_speed", "car_count",
@@ -237,3 +240,86 @@ def dangerous_driving_alerts(passes: DataFrame, speeding_history: DataFrame, fac
 def traffic_dangerous_driving(spark: SparkSession, base_dir: str) -> DataFrame:
     return dangerous_driving_alerts(read_table(spark, base_dir, "passes"),
                                     read_table(spark, base_dir, "speeding_history"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+# Each statement states a job's result directly over the tables registered
+# as views; the tests compare the jobs with them.
+
+_EXACT_SPEED = "CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))"
+
+SPEEDING_RECORDS_SQL = f"""
+WITH j AS (
+  SELECT p.*, CASE WHEN m.monitor_id IS NULL THEN 60 ELSE m.speed_limit END AS limit_speed
+  FROM passes p LEFT JOIN monitors m ON p.monitor_id = m.monitor_id
+  WHERE p.car IS NOT NULL),
+f AS (
+  SELECT * FROM j
+  WHERE speed IS NOT NULL AND limit_speed IS NOT NULL
+    AND {_EXACT_SPEED} > CAST(limit_speed AS DECIMAL(38,12)) * 1.1),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY car, action_time ORDER BY arrival_time DESC, pass_id DESC) AS rn
+  FROM f)
+SELECT car, monitor_id, road_id, speed AS real_speed, limit_speed, action_time FROM r WHERE rn = 1
+"""
+
+STRICT_SPEEDING_SQL = f"""
+SELECT pass_id, car, p.monitor_id, p.road_id,
+       CAST(round({_EXACT_SPEED}, 2) AS DECIMAL(5,2)) AS real_speed,
+       CAST(coalesce(m.speed_limit, 60) AS INTEGER) AS limit_speed, action_time
+FROM passes p LEFT JOIN monitors m ON p.monitor_id = m.monitor_id
+WHERE speed IS NOT NULL AND {_EXACT_SPEED} > CAST(coalesce(m.speed_limit, 60) AS DECIMAL(38,12))
+"""
+
+CONGESTION_SQL = """
+WITH p AS (SELECT DISTINCT ON (pass_id) * FROM passes),
+w AS (SELECT monitor_id, speed,
+             (CAST(floor(action_time / 60.0) AS BIGINT) - unnest(range(0, 5))) * 60 AS ws FROM p)
+SELECT ws * 1000 AS start_time, (ws + 300) * 1000 AS end_time, monitor_id,
+       avg(speed) AS avg_speed, CAST(count(*) AS INTEGER) AS car_count
+FROM w GROUP BY ws, monitor_id
+"""
+
+CONGESTION_TOP_SQL = f"""
+WITH c AS ({CONGESTION_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY end_time
+                                   ORDER BY round(avg_speed, 9) ASC NULLS LAST, car_count DESC, monitor_id ASC) AS rn
+      FROM c)
+SELECT start_time, end_time, monitor_id, avg_speed, car_count, CAST(rn AS INTEGER) AS rn FROM r WHERE rn <= 2
+"""
+
+CONGESTION_ALERTS_SQL = f"""
+WITH c AS ({CONGESTION_SQL})
+SELECT start_time, end_time, c.monitor_id, avg_speed, car_count, m.speed_limit
+FROM c JOIN monitors m ON c.monitor_id = m.monitor_id
+WHERE m.speed_limit IS NOT NULL AND m.speed_limit > 0 AND car_count >= 5
+  AND avg_speed IS NOT NULL AND avg_speed < 0.5 * m.speed_limit
+"""
+
+CLONED_PLATES_SQL = """
+WITH p AS (SELECT DISTINCT ON (pass_id) * FROM passes WHERE car IS NOT NULL),
+l AS (SELECT pass_id, car, monitor_id, action_time,
+             lag(monitor_id) OVER w AS prev_monitor, lag(action_time) OVER w AS prev_time,
+             lag(pass_id) OVER w AS prev_id
+      FROM p WINDOW w AS (PARTITION BY car ORDER BY action_time, pass_id))
+SELECT pass_id, car, '涉嫌套牌车' AS violation, action_time * 1000 AS create_time
+FROM l WHERE prev_id IS NOT NULL AND prev_monitor <> monitor_id AND action_time - prev_time < 10
+"""
+
+OFFENDER_TRACKS_SQL = """
+WITH p AS (SELECT *, car || '_' || CAST(action_time AS VARCHAR) AS rowkey FROM passes
+           WHERE car IN (SELECT car FROM violations WHERE car IS NOT NULL)),
+r AS (SELECT *, row_number() OVER (PARTITION BY rowkey ORDER BY arrival_time DESC, pass_id DESC) AS rn FROM p)
+SELECT rowkey, {'monitor_id': monitor_id, 'camera_id': camera_id, 'car': car, 'road_id': road_id,
+                'area_id': area_id, 'speed': speed, 'action_time': action_time} AS cf1
+FROM r WHERE rn = 1
+"""
+
+AREA_DISTRIBUTION_SQL = """
+WITH p AS (SELECT area_id, car, CAST(floor(epoch_us(arrival_time) / 600000000.0) AS BIGINT) * 600 AS ws
+           FROM passes WHERE area_id IS NOT NULL AND car IS NOT NULL)
+SELECT area_id, CAST(count(DISTINCT car) AS INTEGER) AS car_count,
+       strftime(make_timestamp(ws * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(make_timestamp((ws + 600) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_end
+FROM p GROUP BY area_id, ws
+"""

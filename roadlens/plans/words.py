@@ -42,3 +42,23 @@ def running_word_count_of(docs: DataFrame, rows_per_split: int = ordered.DEFAULT
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_word_count_of(read_table(spark, base_dir, "documents"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+_WORDS = r"""
+WITH w AS (SELECT doc_id, unnest(list_filter(regexp_split_to_array(text, '[\p{Z}\t\n\x{0B}\f\r\x{85}]+'),
+                                             lambda x: x <> '')) AS word
+           FROM documents WHERE text IS NOT NULL)
+"""
+
+WORD_COUNT_SQL = _WORDS + "SELECT word, count(*) AS cnt FROM w GROUP BY word"
+
+RUNNING_WORD_COUNT_SQL = r"""
+WITH d AS (SELECT doc_id, list_filter(regexp_split_to_array(text, '[\p{Z}\t\n\x{0B}\f\r\x{85}]+'), lambda x: x <> '') AS ws
+           FROM documents WHERE text IS NOT NULL),
+o AS (SELECT doc_id, CAST(unnest(range(0, len(ws))) AS INTEGER) AS pos, unnest(ws) AS word FROM d)
+SELECT doc_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY doc_id, pos
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM o
+"""

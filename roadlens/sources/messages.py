@@ -51,14 +51,14 @@ def parse_csv_value(value: Column) -> Column:
     field is null.
     """
     raw = F.split(value, ",", -1)
-    fields = F.when((F.size(raw) == 8) & (F.element_at(raw, 8) == ""), F.slice(raw, 1, 7)).otherwise(raw)
+    fields = F.when((F.size(raw) == 8) & (F.try_element_at(raw, F.lit(8)) == ""), F.slice(raw, 1, 7)).otherwise(raw)
 
     def field(i: int) -> Column:
-        f = F.element_at(fields, i)
+        f = F.try_element_at(fields, F.lit(i))
         return F.when(f != "", f)
 
-    time_txt = F.element_at(fields, 1)
-    speed_txt = F.element_at(fields, 5)
+    time_txt = F.try_element_at(fields, F.lit(1))
+    speed_txt = F.try_element_at(fields, F.lit(5))
     action_time = time_txt.try_cast("bigint")
     ok = (value.isNotNull() & (F.size(fields) == 7) & time_txt.rlike(INTEGER_TEXT) & action_time.isNotNull()
           & ((speed_txt == "") | speed_txt.rlike(DECIMAL_TEXT)))
