@@ -70,8 +70,10 @@ def assert_same(df, con, sql: str, label: str = "") -> int:
     key = repr
     got_s, exp_s = sorted(got, key=key), sorted(expected, key=key)
     if got_s != exp_s:
-        extra = [r for r in got_s if r not in exp_s][:5]
-        missing = [r for r in exp_s if r not in got_s][:5]
+        from collections import Counter
+        g, e = Counter(map(repr, got_s)), Counter(map(repr, exp_s))
+        extra = list((g - e).keys())[:5]
+        missing = list((e - g).keys())[:5]
         raise AssertionError(f"{label}: {len(got)} rows vs {len(expected)} expected; "
                              f"unexpected {extra}; missing {missing}")
     return len(got)
