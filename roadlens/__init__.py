@@ -14,3 +14,12 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run in Python workers (Pandas
+# operators, stateful processors) travel by value, so executors need only
+# pyspark, pandas and pyarrow, not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

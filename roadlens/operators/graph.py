@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges``; component = smallest vertex.
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     session's checkpoint folder, which keeps the lineage short and survives
     lost executors.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))

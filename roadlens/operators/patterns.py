@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.operators import ordered
+from roadlens.session import cut_lineage
 
 
 def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str, time_col: str,
@@ -39,6 +40,8 @@ def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str
     d = ordered.split_hot_keys(df, [key], time_col, rows_per_split)
     d = ordered.running(d, [key], order, [("_pos", "count", F.lit(1)),
                                           ("_okc", "sum", F.col(flag).cast("long"))])
+    # Every later step reads these positions: compute them once.
+    d = cut_lineage(d)
     # Row j = i + count - 1 closes the candidate started at i: an equi-join
     # on (key, position), so a hot key spreads evenly over the shuffle.
     ends = d.select(F.col(key).alias("_ek"), (F.col("_pos") - (count - 1)).alias("_epos"),
@@ -47,40 +50,62 @@ def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str
             .where((F.col("_eokc") - F.col("_okc") + F.col(flag).cast("long") == count)
                    & (F.col("_etime") - F.col(time_col) < within))
             .drop("_ek", "_epos", "_eokc", "_etime"))
+    cand = cut_lineage(cand)
 
-    # Greedy scan per (key, slice) for every possible entry state: the number
-    # of leading positions still blocked by a match of an earlier slice.
-    # The Pandas functions below only close over plain values, so Python
-    # workers need nothing but pandas to run them.
+    # Greedy scan per (key, slice), for every possible entry state of a hot
+    # key's slice: the number of its leading positions still blocked by a
+    # match of an earlier slice. Candidates are clustered by (key, slice) and
+    # sorted, so one Python pass per partition walks all groups in order.
     key_type = df.schema[key].dataType
-    split_col = ordered.SPLIT
+    split_col, hot_col = ordered.SPLIT, ordered.HOT
     pick_schema = T.StructType([T.StructField(key, key_type), T.StructField(split_col, T.LongType()),
+                                T.StructField(hot_col, T.BooleanType()),
                                 T.StructField("_entry", T.IntegerType()), T.StructField("_pos", T.LongType())])
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        positions = sorted(int(p) for p in pdf["_pos"])
-        k, sp = pdf[key].iloc[0], int(pdf[split_col].iloc[0])
-        rows = []
-        for entry in range(count):
-            # Take a start when it is free; it blocks the next count - 1 positions.
-            free_from = positions[0] + entry
-            for p in positions:
-                if p >= free_from:
-                    rows.append((k, sp, entry, p))
-                    free_from = p + count
-        return pd.DataFrame(rows, columns=[key, split_col, "_entry", "_pos"])
-
-    picks = (cand.select(key, ordered.SPLIT, "_pos")
-             .groupBy(key, ordered.SPLIT).applyInPandas(scan, pick_schema))
+    def scan(batches):
+        out: list[tuple] = []
+        group: list[int] = []
+        current = None
+
+        def flush():
+            if not group:
+                return
+            k, sp, hot = current
+            for entry in range(count if hot else 1):
+                # Take a start when it is free; it blocks the next count - 1 positions.
+                free_from = group[0] + entry
+                for p in group:
+                    if p >= free_from:
+                        out.append((k, sp, hot, entry, p))
+                        free_from = p + count
+
+        for pdf in batches:
+            for k, sp, hot, p in zip(pdf[key], pdf[split_col], pdf[hot_col], pdf["_pos"]):
+                g = (k, int(sp), bool(hot))
+                if g != current:
+                    flush()
+                    group, current = [], g
+                group.append(int(p))
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=[key, split_col, hot_col, "_entry", "_pos"])
+                out = []
+        flush()
+        yield pd.DataFrame(out, columns=[key, split_col, hot_col, "_entry", "_pos"])
+
+    picks = (cand.select(key, split_col, hot_col, "_pos")
+             .repartition(key, split_col)
+             .sortWithinPartitions(key, split_col, "_pos")
+             .mapInPandas(scan, pick_schema))
 
     # Which entry state applies to each slice of a hot key: a fold over the
     # slices of one key, one small summary row each.
     hot = cand.where(F.col(ordered.HOT)).groupBy(key, ordered.SPLIT).agg(F.min("_pos").alias("_first"))
-    exits = picks.groupBy(key, ordered.SPLIT).agg(
+    exits = picks.where(F.col(hot_col)).groupBy(key, ordered.SPLIT).agg(
         *[F.max(F.when(F.col("_entry") == e, F.col("_pos"))).alias(f"_exit{e}") for e in range(count)])
     summary = hot.join(exits, [key, ordered.SPLIT], "left")
     entry_schema = T.StructType([T.StructField(key, key_type), T.StructField(split_col, T.LongType()),
                                  T.StructField("_use", T.IntegerType())])
+    # (summary rows exist for hot keys only; other keys always enter at 0)
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(split_col)
@@ -95,7 +120,7 @@ def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str
         return pd.DataFrame(out, columns=[key, split_col, "_use"])
 
     entries = summary.groupBy(key).applyInPandas(fold, entry_schema)
-    chosen = (picks.join(entries, [key, ordered.SPLIT], "left")
+    chosen = (picks.join(F.broadcast(entries), [key, ordered.SPLIT], "left")
               .where(F.coalesce(F.col("_use"), F.lit(0)) == F.col("_entry")))
     return (d.join(chosen.select(key, "_pos"), [key, "_pos"], "left_semi")
             .drop("_pos", "_okc", ordered.SPLIT, ordered.HOT))

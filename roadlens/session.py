@@ -41,21 +41,35 @@ def build_session(master: str | None = None, app_name: str = "roadlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, made the context's checkpoint folder.
 
-    Taken from the SparkContext (set by ``spark.checkpoint.dir`` or
-    ``setCheckpointDir``). Streaming checkpoints, staged tables and
-    lineage cuts all live below it, never in a machine-local folder.
+    Taken from the SparkContext (``setCheckpointDir``) or the
+    ``spark.checkpoint.dir`` setting. Only when neither is set does it fall
+    back to a folder under the session's warehouse directory, which is
+    shared storage on a cluster. Streaming checkpoints, staged tables and
+    lineage cuts (``DataFrame.checkpoint``) all live below it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "or call sparkContext.setCheckpointDir(...)")
-    return root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/roadlens-checkpoints"
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def cut_lineage(df):
+    """``df.checkpoint()`` into the shared checkpoint folder.
+
+    Computes ``df`` once for all its consumers and keeps the result on
+    shared storage, so a lost executor does not force recomputing the
+    lineage. Never a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
