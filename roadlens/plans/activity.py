@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators import ordered
 from roadlens.operators.dedup import distinct_records
 from roadlens.operators.patterns import adjacent_pairs, alternating_pairs
 from roadlens.sources.tables import read_table
@@ -21,12 +22,13 @@ def _elsewhere_soon(within: str) -> F.Column:
             & (F.col("ts") < F.col("_prev.ts") + F.expr(f"INTERVAL {within}")))
 
 
-def card_location_change_of(card_events: DataFrame, within: str = "10 minutes") -> DataFrame:
+def card_location_change_of(card_events: DataFrame, within: str = "10 minutes",
+                            rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Two purchases on one card in different places within ``within``, only
     non-purchases between them, matches not overlapping."""
     purchases = distinct_records(card_events, "event_id").where(F.col("action") == PURCHASE)
     m = alternating_pairs(purchases, "card_id", CARD_ORDER, CARD_FIELDS, _elsewhere_soon(within),
-                          F.unix_micros("ts"))
+                          F.unix_micros("ts"), rows_per_split)
     return m.select("card_id", F.col("_prev.ts").alias("start_ts"), F.col("ts").alias("end_ts"),
                     F.col("_prev.event_id").alias("start_event_id"), F.col("event_id").alias("end_event_id"),
                     F.col("_prev.action").alias("event"))
@@ -36,11 +38,13 @@ def card_location_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return card_location_change_of(read_table(spark, base_dir, "card_events"))
 
 
-def card_adjacent_purchases_of(card_events: DataFrame, within: str = "10 minutes") -> DataFrame:
+def card_adjacent_purchases_of(card_events: DataFrame, within: str = "10 minutes",
+                               rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Every pair of directly adjacent purchases in different places within ``within``."""
     e = distinct_records(card_events, "event_id")
     both = (F.col("action") == PURCHASE) & (F.col("_prev.action") == PURCHASE)
-    m = adjacent_pairs(e, "card_id", CARD_ORDER, CARD_FIELDS, both & _elsewhere_soon(within), F.unix_micros("ts"))
+    m = adjacent_pairs(e, "card_id", CARD_ORDER, CARD_FIELDS, both & _elsewhere_soon(within), F.unix_micros("ts"),
+                       rows_per_split)
     return m.select("card_id", F.col("_prev.event_id").alias("first_event_id"),
                     F.col("event_id").alias("second_event_id"), F.col("_prev.ts").alias("first_ts"),
                     F.col("ts").alias("second_ts"))
