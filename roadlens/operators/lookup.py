@@ -1,34 +1,22 @@
 """Joins against dimension tables and watch lists.
 
-A dimension is broadcast only after a bounded check of its size
-(``broadcast_if_bounded``); past the bound the join stays a shuffle join,
-and adaptive execution splits skewed keys of the large side.
+The choice between a broadcast and a shuffle join is left to Spark's own
+size check: the planner broadcasts a side whose estimated size (file
+statistics) is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution does the same with the measured size of a side that is computed
+first (an aggregate, a filter). Past the threshold the join stays a
+sort-merge join, and adaptive execution splits skewed keys of the large
+side. Nothing is forced into memory on an unchecked size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be copied to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows. Streaming inputs are
-    returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def lookup_default(df: DataFrame, dim: DataFrame, key: str, value: str, default,
-                   out: str | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   out: str | None = None) -> DataFrame:
     """Add ``dim.value`` by ``key``; a key with no dimension row gets ``default``.
 
     A match flag tells "no row" from "a row whose value is null": the stored
@@ -36,30 +24,23 @@ def lookup_default(df: DataFrame, dim: DataFrame, key: str, value: str, default,
     """
     out = out or value
     d = dim.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(True).alias("_hit"))
-    joined = df.join(broadcast_if_bounded(d, max_rows), F.col(key) == F.col("_k"), "left")
+    joined = df.join(d, F.col(key) == F.col("_k"), "left")
     return (joined
             .withColumn(out, F.when(F.col("_hit"), F.col("_v")).otherwise(F.lit(default)))
             .drop("_k", "_v", "_hit"))
 
 
-def join_left_dimension(df: DataFrame, dim: DataFrame, key: str,
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_left_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left equi-join with a dimension, keeping rows without a match."""
-    return df.join(broadcast_if_bounded(dim, max_rows), key, "left")
+    return df.join(dim, key, "left")
 
 
-def join_inner_dimension(df: DataFrame, dim: DataFrame, key: str,
-                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_inner_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Inner equi-join with a dimension: rows without a match are dropped."""
-    return df.join(broadcast_if_bounded(dim, max_rows), key, "inner")
+    return df.join(dim, key, "inner")
 
 
-def on_watchlist(df: DataFrame, watchlist: DataFrame, key: str,
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def on_watchlist(df: DataFrame, watchlist: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``watchlist``, each kept once (a semi join)."""
     keys = watchlist.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(broadcast_if_bounded(keys, max_rows), key, "left_semi")
-
-
-def match_flag(col: Column) -> Column:
-    return col.isNotNull()
+    return df.join(keys, key, "left_semi")

@@ -63,6 +63,11 @@ def top_users_per_window_of(user_actions: DataFrame, size: str = "30 seconds", n
     """
     counts = (user_actions.groupBy(F.window(F.timestamp_millis("ts_ms"), size).alias("w"), "username")
               .agg(F.count(F.lit(1)).alias("cnt")))
+    return rank_users(counts, n)
+
+
+def rank_users(counts: DataFrame, n: int = 3) -> DataFrame:
+    """Rank (window ``w``, username, cnt) rows within each window and keep the first ``n``."""
     w = Window.partitionBy("w").orderBy(F.col("cnt").desc(), F.col("username").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -188,7 +188,8 @@ def speed_threshold_history_of(passes: DataFrame, threshold: float = 200.0, min_
                  .agg(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "speed"))).alias("_rows")))
     before = Window.partitionBy("car").orderBy(ordered.SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_split.select(*part, F.flatten(F.collect_list(F.col("_rows.speed")).over(before)).alias("_carry"))
-    r = r.join(F.broadcast(carry), part, "left")
+    # Few rows, but each holds a hot car's earlier readings: let Spark size-check it.
+    r = r.join(carry, part, "left")
     speeds = F.when(F.col("_carry").isNull(), F.col("_local")).otherwise(F.concat("_carry", "_local"))
     return r.where(F.col("_k") >= min_readings).select("car", "pass_id", speeds.alias("speeds"))
 

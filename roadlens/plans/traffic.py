@@ -17,7 +17,7 @@ from roadlens.functions.exact import exceeds
 from roadlens.functions.time import format_utc
 from roadlens.operators import ordered
 from roadlens.operators.dedup import distinct_records, first_per_key, last_per_key
-from roadlens.operators.lookup import broadcast_if_bounded, on_watchlist
+from roadlens.operators.lookup import on_watchlist
 from roadlens.operators.patterns import consecutive_matches
 from roadlens.operators.windows import sliding_windows
 from roadlens.sources.tables import read_table
@@ -38,7 +38,7 @@ def with_speed_limit(passes: DataFrame, monitors: DataFrame, unknown_limit: int
     keeps it null, so such passes never qualify). Zero is a real limit."""
     dim = monitors.select(F.col("monitor_id").alias("_m"), F.col("speed_limit").alias("_lim"),
                           F.lit(True).alias("_known"))
-    joined = passes.join(broadcast_if_bounded(dim), F.col("monitor_id") == F.col("_m"), "left")
+    joined = passes.join(dim, F.col("monitor_id") == F.col("_m"), "left")
     limit = (F.when(F.col("_known").isNull(), F.lit(unknown_limit))
              .when(F.col("_lim").isNull(), F.lit(null_limit))
              .otherwise(F.col("_lim")))
@@ -134,7 +134,7 @@ def congestion_alerts_from(congestion: DataFrame, monitors: DataFrame, ratio: st
     """Windows whose mean speed is below ``ratio`` times the limit with enough passes."""
     lim = monitors.select("monitor_id", "speed_limit").where(
         F.col("speed_limit").isNotNull() & (F.col("speed_limit") > 0))
-    j = congestion.join(broadcast_if_bounded(lim), "monitor_id", "inner")
+    j = congestion.join(lim, "monitor_id", "inner")
     # ratio * limit is exact in doubles for ratios such as 0.5.
     slow = F.col("avg_speed") < F.col("speed_limit").cast("double") * F.lit(float(Decimal(ratio)))
     return (j.where((F.col("car_count") >= min_passes) & F.col("avg_speed").isNotNull() & slow)
@@ -227,7 +227,7 @@ def dangerous_driving_alerts(passes: DataFrame, speeding_history: DataFrame, fac
     """
     p = distinct_records(passes.where(F.col("car").isNotNull())).select(
         "pass_id", "car", "action_time", "speed")
-    limits = broadcast_if_bounded(first_recorded_limits(speeding_history))
+    limits = first_recorded_limits(speeding_history)
     p = p.join(limits, "car", "left")
     limit = F.coalesce(F.col("limit_speed"), F.lit(default_limit))
     p = p.withColumn("ok", F.coalesce(exceeds(F.col("speed"), limit, factor), F.lit(False)))

@@ -114,15 +114,21 @@ def parse_by_topic(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     """One scan of all topics; each topic's rows go through its own parser.
 
     A topic without a parser gives ok false. The parsers are plain column
-    expressions, so the routing is a ``CASE`` on the topic inside one
-    projection, not one scan per topic.
+    expressions, so the routing happens inside one projection of one scan.
     """
+    keep = keep or ["topic", "partition", "offset"]
     topic = F.col("topic")
-    none = F.struct(F.lit(False).alias("ok"), *_null_parsed())
-    parsed = (F.when(topic == CSV_TOPIC, parse_csv_value(F.col("value")))
-              .when(topic == JSON_TOPIC, parse_json_value(F.col("value")))
-              .otherwise(none))
-    return _expand(messages, parsed, keep or ["topic", "partition", "offset"])
+    is_csv, is_json = topic == CSV_TOPIC, topic == JSON_TOPIC
+    # Both parsers run on every row and the topic picks the result. Guarding
+    # each parser with its topic would be cheaper per row in principle, but
+    # inside a conditional Spark does not share the parsed JSON between
+    # fields and parses it once per field, which is several times slower.
+    both = messages.select(*keep, parse_csv_value(F.col("value")).alias("_csv"),
+                           parse_json_value(F.col("value")).alias("_json"))
+    return both.select(
+        *keep,
+        F.when(is_csv, F.col("_csv.ok")).when(is_json, F.col("_json.ok")).otherwise(F.lit(False)).alias("ok"),
+        *[F.when(is_csv, F.col(f"_csv.{c}")).when(is_json, F.col(f"_json.{c}")).alias(c) for c in PARSED_COLUMNS])
 
 
 def split_ok(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,3 +150,26 @@ def render_csv_value(df: DataFrame) -> Column:
         text = _speed_text(F.col(c)) if c == "speed" else F.col(c).cast("string")
         parts.append(F.coalesce(text, F.lit("")))
     return F.concat_ws(",", *parts)
+
+
+def read_topics(spark, servers: str, topics: str, starting_offsets: str = "latest", stream: bool = True):
+    """Messages from a broker with Kafka's columns (topic, partition, offset, timestamp, key, value).
+
+    Positions are kept in the streaming checkpoint, not as consumer-group
+    offsets. Needs the Kafka connector on the classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics)
+          .option("startingOffsets", starting_offsets).load())
+    return df.select("topic", "partition", "offset", "timestamp",
+                     F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def write_topic(messages, servers: str, topic: str, checkpoint: str | None = None):
+    """Publish ``key``/``value`` rows to ``topic``; a stream needs a checkpoint folder."""
+    out = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    if out.isStreaming:
+        return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", topic).option("checkpointLocation", checkpoint).start())
+    out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    return None

@@ -114,3 +114,13 @@ def read_stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def integer_range(spark: SparkSession, first: int, last: int, partitions: int | None = None) -> DataFrame:
+    """Bounded table of the integers ``first`` .. ``last`` (inclusive), column ``id``."""
+    return spark.range(first, last + 1, numPartitions=partitions)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan of a database table through Spark's JDBC source (filters and columns are pushed down)."""
+    return spark.read.jdbc(url, table, properties=properties or {})

@@ -169,3 +169,25 @@ def congestion_and_top_stream(passes: DataFrame, windows_table: str, top_table:
             batch.unpersist()
 
     return _start(windows, checkpoint, both, once=once)
+
+
+# --- top-N per window, each window emitted once after it closes ------------
+
+def top_users_stream(actions: DataFrame, table: str, checkpoint: str, size: str = "30 seconds", n: int = 3,
+                     delay: str = "15 minutes", once: bool = True) -> StreamingQuery:
+    """The ``n`` most active users per event-time window, written when the window closes.
+
+    Counts per (window, user) run in append mode under a watermark, so each
+    micro-batch holds only closed windows; the ranking of those windows
+    happens in ``foreachBatch``.
+    """
+    from roadlens.plans.activity import rank_users
+
+    counts = (actions.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+              .groupBy(F.window("event_time", size).alias("w"), "username")
+              .agg(F.count(F.lit(1)).alias("cnt")))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(rank_users(batch, n), table, batch_id)
+
+    return _start(counts, checkpoint, store, mode="append", once=once)
