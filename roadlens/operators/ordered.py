@@ -10,6 +10,8 @@ sort a third of the table alone. The helpers here split such hot keys:
    keys keep split 0. The hot-key table is bounded by construction (at most
    ``total_rows / rows_per_split`` rows, and ``max_hot_keys``) and is
    broadcast; keys past ``max_hot_keys`` stay whole, which is still exact.
+   With no hot key the split columns are constants and the carry steps
+   below fold away.
 2. Window functions then partition by ``(key, split)``. What a split needs
    from the splits before it (the last row, a running total) is carried over
    from a per-split summary that only exists for hot keys, so the carry table
@@ -38,24 +40,36 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_value: str | Column,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+                   counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``_split`` (slice of a hot key, 0 otherwise) and ``_hot``.
 
     ``order_value`` is a numeric column that leads the key's order (an epoch
     value or id); slices are ranges of it, so they follow the order.
+
+    The hot keys are found first by one grouped count (combined map-side).
+    At most ``max_hot_keys`` of them come back, one small row each, and are
+    broadcast to the data. When no key is hot, ``_split`` and ``_hot`` are
+    constants, and the optimizer removes every carry step downstream.
+    ``counts_from`` may name a cheaper source of the same keys and order
+    values (for example the input before de-duplication): the counts only
+    steer the slicing, so they need not be exact.
     """
     o = F.col(order_value) if isinstance(order_value, str) else order_value
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-             .where(F.col("_n") > F.lit(rows_per_split))
-             .orderBy(F.desc("_n"))
-             .limit(max_hot_keys)
-             .withColumn("_width", F.greatest(
-                 F.lit(1.0),
-                 F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_split))
-                        / F.col("_n")).cast("double")))
-             .select(*keys, "_lo", "_width"))
-    # At most max_hot_keys rows: a proven bound, so broadcasting is safe.
+    hot = ((counts_from if counts_from is not None else df).groupBy(*keys)
+           .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+           .where(F.col("_n") > F.lit(rows_per_split))
+           .orderBy(F.desc("_n"))
+           .limit(max_hot_keys)
+           .withColumn("_width", F.greatest(
+               F.lit(1.0),
+               F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_split))
+                      / F.col("_n")).cast("double")))
+           .select(*keys, "_lo", "_width"))
+    rows = hot.collect()
+    if not rows:
+        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+    stats = df.sparkSession.createDataFrame(rows, hot.schema)
     joined = df.join(F.broadcast(stats), list(keys), "left")
     split = F.floor((o - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
     return (joined

@@ -28,7 +28,8 @@ from roadlens.session import cut_lineage
 
 def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str, time_col: str,
                         count: int = 3, within: int = 120,
-                        rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                        rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT,
+                        counts_from: DataFrame | None = None) -> DataFrame:
     """Rows that start a non-overlapping match of ``count`` consecutive flagged rows.
 
     A row at position ``i`` starts a candidate when rows ``i .. i+count-1`` of
@@ -37,7 +38,7 @@ def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str
     resumes after its last row. Returns the starting rows (all columns of
     ``df``).
     """
-    d = ordered.split_hot_keys(df, [key], time_col, rows_per_split)
+    d = ordered.split_hot_keys(df, [key], time_col, rows_per_split, counts_from=counts_from)
     d = ordered.running(d, [key], order, [("_pos", "count", F.lit(1)),
                                           ("_okc", "sum", F.col(flag).cast("long"))])
     # Every later step reads these positions: compute them once.

@@ -63,7 +63,8 @@ def cumulative_windows(df: DataFrame, keys: Sequence[str], ts: Column, value: st
 
 
 def gap_sessions(df: DataFrame, key: str, time_col: str, order: Sequence[str], gap_s: int,
-                 value: str, rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                 value: str, rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT,
+                 counts_from: DataFrame | None = None) -> DataFrame:
     """Sessions of a key's rows: consecutive rows at most ``gap_s`` apart share one.
 
     A row starts a session when the key's previous row lies more than
@@ -71,7 +72,7 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, order: Sequence[str], g
     Both steps are skew-safe (see ``roadlens.operators.ordered``), and the
     per-session totals are a plain grouped aggregate.
     """
-    d = ordered.split_hot_keys(df, [key], time_col, rows_per_split)
+    d = ordered.split_hot_keys(df, [key], time_col, rows_per_split, counts_from=counts_from)
     d = ordered.previous_row(d, [key], order, [time_col], "_prev")
     d = d.withColumn("_start", (F.col("_prev").isNull()
                                 | (F.col(time_col) - F.col(f"_prev.{time_col}") > gap_s)).cast("int"))
@@ -83,13 +84,14 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, order: Sequence[str], g
 
 def count_windows(df: DataFrame, key: str, order: Sequence[str], order_value: str, size: int,
                   value: str, last_col: str,
-                  rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                  rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT,
+                  counts_from: DataFrame | None = None) -> DataFrame:
     """Sum of ``value`` over each full group of ``size`` consecutive rows of a key.
 
     Group ``g`` holds positions ``size*(g-1)+1 .. size*g``; a last, partial
     group is left out. ``last_col`` of the group's last row is reported.
     """
-    d = ordered.split_hot_keys(df, [key], order_value, rows_per_split)
+    d = ordered.split_hot_keys(df, [key], order_value, rows_per_split, counts_from=counts_from)
     d = ordered.positions(d, [key], order, "_pos")
     g = F.floor((F.col("_pos") - 1) / size).cast("long") + 1
     return (d.groupBy(key, g.alias("group_no"))
@@ -101,7 +103,8 @@ def count_windows(df: DataFrame, key: str, order: Sequence[str], order_value: st
 
 def sliding_count_windows(df: DataFrame, key: str, order: Sequence[str], order_value: str,
                           size: int, slide: int, value: str, id_col: str,
-                          rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                          rows_per_split: int = ordered.DEFAULT_ROWS_PER_SPLIT,
+                          counts_from: DataFrame | None = None) -> DataFrame:
     """On every ``slide``-th row of a key, the sum over its last ``size`` rows (or fewer).
 
     Each row is sent to the (at most ``ceil(size/slide)``) firing positions
@@ -109,7 +112,7 @@ def sliding_count_windows(df: DataFrame, key: str, order: Sequence[str], order_v
     (key, position). Nothing is gathered per key, so a hot key spreads over
     all tasks.
     """
-    d = ordered.split_hot_keys(df, [key], order_value, rows_per_split)
+    d = ordered.split_hot_keys(df, [key], order_value, rows_per_split, counts_from=counts_from)
     d = ordered.positions(d, [key], order, "_pos")
     first_fire = F.ceil(F.col("_pos") / slide) * slide
     targets = F.sequence(first_fire.cast("long"), (F.col("_pos") + size - 1).cast("long"), F.lit(slide).cast("long"))

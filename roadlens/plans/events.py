@@ -37,11 +37,17 @@ def _car_passes(passes: DataFrame) -> DataFrame:
     return distinct_records(passes.where(F.col("car").isNotNull()))
 
 
+def _split_cars(p: DataFrame, passes: DataFrame, rows_per_split: int) -> DataFrame:
+    """Hot-car slices of ``p``, counted on the raw passes (no de-duplication needed for that)."""
+    return ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split,
+                                  counts_from=passes.where(F.col("car").isNotNull()))
+
+
 # --- previous pass and running values -----------------------------------
 
 def previous_pass_of(passes: DataFrame, rows_per_split: int = RPS) -> DataFrame:
     p = _car_passes(passes).select("pass_id", "car", "monitor_id", "action_time")
-    p = ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split)
+    p = _split_cars(p, passes, rows_per_split)
     p = ordered.previous_row(p, ["car"], EVENT_ORDER, ["pass_id", "monitor_id", "action_time"], "prev")
     return p.select("pass_id", "car", "monitor_id",
                     F.col("prev.pass_id").alias("prev_pass_id"),
@@ -56,7 +62,7 @@ def previous_pass(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_max_speed_of(passes: DataFrame, rows_per_split: int = RPS) -> DataFrame:
     p = _car_passes(passes).select("pass_id", "car", "speed", "action_time")
-    p = ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split)
+    p = _split_cars(p, passes, rows_per_split)
     p = ordered.running(p, ["car"], EVENT_ORDER, [("max_speed", "max", F.col("speed"))])
     return p.select("pass_id", "car", "speed", "max_speed")
 
@@ -72,7 +78,7 @@ def running_fastest_pass_of(passes: DataFrame, rows_per_split: int = RPS) -> Dat
     best = F.when(F.col("speed").isNotNull(), F.struct(
         F.col("speed").alias("s"), (-F.col("action_time")).alias("t"), (-F.col("pass_id")).alias("i"),
         F.col("pass_id").alias("pass_id"), F.col("monitor_id").alias("monitor_id")))
-    p = ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split)
+    p = _split_cars(p, passes, rows_per_split)
     p = ordered.running(p, ["car"], EVENT_ORDER, [("best", "max", best)])
     return p.select("pass_id", "car", F.col("best.pass_id").alias("best_pass_id"),
                     F.col("best.s").alias("best_speed"), F.col("best.monitor_id").alias("best_monitor_id"))
@@ -138,7 +144,8 @@ def cumulative_pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def car_sessions_of(passes: DataFrame, gap_s: int = 10, rows_per_split: int = RPS) -> DataFrame:
     p = _car_passes(passes).select("pass_id", "car", "action_time", "speed")
-    s = gap_sessions(p, "car", "action_time", EVENT_ORDER, gap_s, "speed", rows_per_split)
+    s = gap_sessions(p, "car", "action_time", EVENT_ORDER, gap_s, "speed", rows_per_split,
+                     counts_from=passes.where(F.col("car").isNotNull()))
     return s.select("car", F.timestamp_seconds("first_time").alias("session_start"),
                     F.timestamp_seconds(F.col("last_time") + gap_s).alias("session_end"),
                     F.col("rows").alias("pass_count"), F.col("value_sum").alias("speed_sum"))
@@ -151,7 +158,8 @@ def car_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def speed_sum_per_5_passes_of(passes: DataFrame, rows_per_split: int = RPS) -> DataFrame:
     p = _car_passes(passes).select("pass_id", "car", "action_time", "speed")
-    g = count_windows(p, "car", EVENT_ORDER, "action_time", 5, "speed", "pass_id", rows_per_split)
+    g = count_windows(p, "car", EVENT_ORDER, "action_time", 5, "speed", "pass_id", rows_per_split,
+                      counts_from=passes.where(F.col("car").isNotNull()))
     return g.select("car", "group_no", F.col("value_sum").alias("speed_sum"),
                     F.col("last_value").alias("last_pass_id"))
 
@@ -162,7 +170,8 @@ def speed_sum_per_5_passes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def speed_sum_last5_every2_of(passes: DataFrame, rows_per_split: int = RPS) -> DataFrame:
     p = _car_passes(passes).select("pass_id", "car", "action_time", "speed")
-    s = sliding_count_windows(p, "car", EVENT_ORDER, "action_time", 5, 2, "speed", "pass_id", rows_per_split)
+    s = sliding_count_windows(p, "car", EVENT_ORDER, "action_time", 5, 2, "speed", "pass_id", rows_per_split,
+                              counts_from=passes.where(F.col("car").isNotNull()))
     return s.select("car", "position", F.col("fire_id").alias("pass_id"), F.col("value_sum").alias("speed_sum"))
 
 

@@ -157,7 +157,8 @@ def cloned_plate_alerts(passes: DataFrame, max_gap_s: int = 10,
     """
     p = distinct_records(passes.where(F.col("car").isNotNull())).select(
         "pass_id", "car", "monitor_id", "action_time")
-    p = ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split)
+    p = ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split,
+                               counts_from=passes.where(F.col("car").isNotNull()))
     p = ordered.previous_row(p, ["car"], EVENT_ORDER, ["monitor_id", "action_time"], "prev")
     gap = F.col("action_time") - F.col("prev.action_time")
     hit = (F.col("prev").isNotNull() & (F.col("prev.monitor_id") != F.col("monitor_id"))
@@ -232,7 +233,8 @@ def dangerous_driving_alerts(passes: DataFrame, speeding_history: DataFrame, fac
     limit = F.coalesce(F.col("limit_speed"), F.lit(default_limit))
     p = p.withColumn("ok", F.coalesce(exceeds(F.col("speed"), limit, factor), F.lit(False)))
     starts = consecutive_matches(p, "car", EVENT_ORDER, "ok", "action_time", count, within_s,
-                                 rows_per_split=rows_per_split)
+                                 rows_per_split=rows_per_split,
+                                 counts_from=passes.where(F.col("car").isNotNull()))
     return starts.select("pass_id", "car", F.lit(DANGEROUS_DRIVING).alias("violation"),
                          (F.col("action_time") * 1000).alias("create_time"))
 
