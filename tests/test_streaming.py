@@ -115,3 +115,34 @@ def test_area_lookup_refreshes_after_ttl(spark):
     first = cached.current()
     state["path"] = f"{work}/areas/v1"
     assert cached.current() is first
+
+
+def test_dangerous_driving_stream_equals_table_job(spark, tables_root):
+    from roadlens.plans.custom import _use_rocksdb
+    from roadlens.streaming.stateful import dangerous_driving_stream
+    base = tables_root / "sf0.001"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    import os
+    os.makedirs(f"{work}/src")
+    _split_into_files(spark, base, f"{work}/src", 3)
+    # A made-up sentinel pass far in the future closes the input: it moves the
+    # watermark past every real pass so that all buffered passes are released.
+    import pandas as pd
+    sentinel = pd.DataFrame({"pass_id": [-1], "action_time": [4_000_000_000], "monitor_id": ["9999"],
+                             "camera_id": ["1"], "car": ["END"], "speed": [0.0], "road_id": ["00"],
+                             "area_id": ["000"], "arrival_time": [pd.Timestamp("2100-01-01", tz="UTC")]})
+    sentinel.to_parquet(f"{work}/src/passes-999.parquet", index=False, coerce_timestamps="us")
+    _use_rocksdb(spark)
+    limits = traffic.first_recorded_limits(read_table(spark, str(base), "speeding_history"))
+    alerts = dangerous_driving_stream(jobs.read_table_stream(spark, f"{work}/src", "passes", 1), limits,
+                                      delay="3 days")
+
+    def store(batch, batch_id):
+        sinks.write_batch(batch, f"{work}/table", batch_id)
+
+    q = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{work}/ckpt")
+         .foreachBatch(store).trigger(availableNow=True).start())
+    jobs.run_available(q)
+    got = {r.pass_id for r in sinks.read_batches(spark, f"{work}/table").collect()}
+    expected = {r.pass_id for r in traffic.traffic_dangerous_driving(spark, str(base)).collect()}
+    assert got == expected
