@@ -147,14 +147,3 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               out: str = "pos") -> DataFrame:
     """Add ``out``: the row's 1-based position within its key in ``order``."""
     return running(df, keys, order, [(out, "count", F.lit(1))])
-
-
-def ordered(df: DataFrame, keys: Sequence[str], order_value: str | Column,
-            rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Shorthand for ``split_hot_keys``."""
-    return split_hot_keys(df, keys, order_value, rows_per_split, max_hot_keys)
-
-
-def drop_split(df: DataFrame) -> DataFrame:
-    return df.drop(SPLIT, HOT)

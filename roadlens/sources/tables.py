@@ -107,15 +107,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def integer_range(spark: SparkSession, first: int, last: int, partitions: int | None = None) -> DataFrame:
     """Bounded table of the integers ``first`` .. ``last`` (inclusive), column ``id``."""
     return spark.range(first, last + 1, numPartitions=partitions)

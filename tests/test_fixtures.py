@@ -171,3 +171,34 @@ def test_alternating_pairs_take_every_other_valid_pair(spark):
     ok = F.lit(True)
     got = alternating_pairs(df, "key", ["t", "id"], ["id", "t"], ok, F.col("t")).collect()
     assert sorted(r.id for r in got) == [2, 4, 6]
+
+
+def test_session_join_forms_sessions_over_both_sides(spark):
+    from roadlens.operators.joins import session_join
+
+    def t(hh, mm, ss):
+        return int(dt.datetime(2023, 6, 15, hh, mm, ss, tzinfo=dt.timezone.utc).timestamp())
+
+    left = spark.createDataFrame([("k", t(17, 23, 10), 1), ("k", t(17, 33, 10), 41), ("k", t(17, 39, 10), 42),
+                                  ("k", t(17, 48, 10), 43)], "car string, t long, left_pass_id long")
+    right = spark.createDataFrame([("k", t(17, 25, 20), 21), ("k", t(17, 29, 20), 22), ("k", t(17, 31, 10), 31),
+                                   ("k", t(17, 36, 20), 32), ("k", t(17, 42, 12), 33)],
+                                  "car string, t long, right_pass_id long")
+    got = session_join(left, right, "car", "t", "left_pass_id", "right_pass_id", 300).collect()
+    assert len(got) == 15
+    assert {r.session_start for r in got} == {t(17, 23, 10)}
+    assert 43 not in {r.left_pass_id for r in got}
+
+
+def test_cumulative_windows_grow_hourly(spark):
+    from roadlens.operators.windows import cumulative_windows
+    times = ["10:10:10", "10:10:30", "10:10:40", "10:11:03", "10:11:04", "10:12:04", "11:12:04", "11:12:04",
+             "12:12:04"]
+    rows = [(dt.datetime.fromisoformat(f"2023-07-17T{x}+00:00"), 15.0 if i == 1 else 20.0)
+            for i, x in enumerate(times)]
+    sales = spark.createDataFrame(rows, "ts timestamp, price double").withColumn("k", F.lit("u"))
+    got = sorted((r.window_end.hour if r.window_end.hour else 24, r.pass_count, r.value_sum)
+                 for r in cumulative_windows(sales, ["k"], F.col("ts"), "price", 3600, 86400).collect())
+    assert len(got) == 14
+    assert got[0] == (11, 6, 115.0) and got[1] == (12, 8, 155.0)
+    assert all(row[1:] == (9, 175.0) for row in got[2:])
