@@ -77,7 +77,7 @@ def grouped_map(df: DataFrame, group_cols: Sequence[str],
                                           schema=arrow_schema)
 
     def call(key: tuple, rows: pd.DataFrame, out: list) -> None:
-        res = fn(key, rows.reset_index(drop=True))
+        res = fn(key, rows)
         if isinstance(res, pd.DataFrame):
             out.extend(res[out_cols].itertuples(index=False, name=None))
         else:
@@ -103,21 +103,24 @@ def grouped_map(df: DataFrame, group_cols: Sequence[str],
                 change |= differs
             starts = np.flatnonzero(change)
             last = starts[-1]
+            key_values = [pdf[c].to_numpy(dtype=object) for c in cols]
             out: list = []
             for a, b in zip(starts[:-1], starts[1:]):
-                rows = pdf.iloc[a:b]
-                call(tuple(rows[c].iloc[0] for c in cols), rows, out)
+                call(tuple(v[a] for v in key_values), pdf.iloc[a:b], out)
             carry = table.slice(int(last))
             if out:
                 yield emit(out)
         if carry is not None and carry.num_rows:
             pdf = carry.to_pandas(integer_object_nulls=True)
             out = []
-            call(tuple(pdf[c].iloc[0] for c in cols), pdf, out)
+            call(tuple(pdf[c].to_numpy(dtype=object)[0] for c in cols), pdf, out)
             if out:
                 yield emit(out)
 
-    return (df.repartition(*cols).sortWithinPartitions(*cols, *order_cols)
+    # An explicit partition count keeps adaptive execution from merging the
+    # (small in bytes, heavy in Python work) partitions into a few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartition(parts, *cols).sortWithinPartitions(*cols, *order_cols)
             .mapInArrow(run, out_schema))
 
 
@@ -163,6 +166,6 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, ts_left: Column
     def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         # Rows come sorted by side, so the left rows are a prefix.
         k = int(np.searchsorted(rows["_side"].to_numpy(), 1))
-        return fn(group[0], group[1], rows.iloc[:k][lcols], rows.iloc[k:][rcols])
+        return fn(group[0], group[1], rows[lcols].iloc[:k], rows[rcols].iloc[k:])
 
     return grouped_map(both, [key, "_ws"], run, schema, order_cols=["_side"])

@@ -93,8 +93,9 @@ def consecutive_matches(df: DataFrame, key: str, order: Sequence[str], flag: str
         flush()
         yield pd.DataFrame(out, columns=[key, split_col, hot_col, "_entry", "_pos"])
 
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     picks = (cand.select(key, split_col, hot_col, "_pos")
-             .repartition(key, split_col)
+             .repartition(parts, key, split_col)
              .sortWithinPartitions(key, split_col, "_pos")
              .mapInPandas(scan, pick_schema))
 
