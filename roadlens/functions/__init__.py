@@ -10,9 +10,9 @@ from roadlens.functions.time import (
     utc_day_of_millis,
     utc_day_of_seconds,
 )
-from roadlens.functions.text import WHITESPACE_RUN, words
+from roadlens.functions.text import WHITESPACE_RUN, tokens, words
 
 __all__ = [
     "exceeds", "exact_decimal", "days_between_ms", "epoch_ms", "format_utc",
-    "parse_utc_seconds", "seconds_to_timestamp", "utc_day_of_millis", "utc_day_of_seconds", "WHITESPACE_RUN", "words",
+    "parse_utc_seconds", "seconds_to_timestamp", "utc_day_of_millis", "utc_day_of_seconds", "WHITESPACE_RUN", "tokens", "words",
 ]

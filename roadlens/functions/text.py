@@ -14,10 +14,21 @@ WHITESPACE_CLASS = r"[\p{Z}\t\n\x{0B}\f\r\x{85}]"
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
 
+def tokens(text: Column) -> Column:
+    """The words of ``text`` in order, possibly followed by one empty string.
+
+    Leading white space is removed before splitting, so every element is a
+    word except a last empty one (after trailing white space, or for an
+    empty or null text). Drop empty strings after exploding: that keeps the
+    positions of the words and avoids an array lambda, which Spark evaluates
+    without code generation.
+    """
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), "^" + WHITESPACE_RUN, ""), WHITESPACE_RUN)
+
+
 def words(text: Column) -> Column:
     """Array of the maximal runs of non-white-space characters, in order.
 
     Case and punctuation are kept. A null text gives an empty array.
     """
-    parts = F.split(F.coalesce(text, F.lit("")), WHITESPACE_RUN)
-    return F.filter(parts, lambda w: w != F.lit(""))
+    return F.filter(tokens(text), lambda w: w != F.lit(""))

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import words
+from roadlens.functions.text import tokens
 from roadlens.operators import ordered
 from roadlens.sources.tables import read_table
 
 
 def word_occurrences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row per word occurrence: ``doc_id``, 0-based ``pos`` and ``word``."""
-    return docs.select(F.col(id_col).alias("doc_id"),
-                       F.posexplode(words(F.col(text_col))).alias("pos", "word"))
+    occ = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(tokens(F.col(text_col))).alias("pos", "word"))
+    return occ.where(F.col("word") != "")
 
 
 def word_count_of(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences per distinct word (partial counts per task before the shuffle)."""
-    w = docs.select(F.explode(words(F.col(text_col))).alias("word"))
+    w = docs.select(F.explode(tokens(F.col(text_col))).alias("word")).where(F.col("word") != "")
     return w.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 

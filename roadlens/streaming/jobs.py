@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadlens.functions.text import words
+from roadlens.functions.text import tokens
 from roadlens.plans.traffic import ARRIVAL_ORDER, congestion_windows, speeding_passes
 from roadlens.sources import sinks
 from roadlens.sources.tables import SCHEMAS
@@ -117,7 +117,7 @@ def word_count_stream(spark: SparkSession, text_folder: str, table: str, checkpo
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.text(text_folder)
-    counts = (lines.select(F.explode(words(F.col("value"))).alias("word"))
+    counts = (lines.select(F.explode(tokens(F.col("value"))).alias("word")).where(F.col("word") != "")
               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
