@@ -146,3 +146,34 @@ def test_dangerous_driving_stream_equals_table_job(spark, tables_root):
     got = {r.pass_id for r in sinks.read_batches(spark, f"{work}/table").collect()}
     expected = {r.pass_id for r in traffic.traffic_dangerous_driving(spark, str(base)).collect()}
     assert got == expected
+
+
+def test_location_change_stream_equals_table_job(spark, tables_root):
+    from roadlens.plans import activity
+    from roadlens.plans.custom import _use_rocksdb
+    from roadlens.streaming.stateful import location_change_stream
+    import os
+    import pandas as pd
+    base = tables_root / "sf0.001"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/src")
+    ev = read_table(spark, str(base), "card_events").toPandas()
+    ev["ts"] = ev["ts"].dt.tz_localize("UTC")
+    for k, part in enumerate([ev.iloc[: len(ev) // 2], ev.iloc[len(ev) // 2:]]):
+        part.to_parquet(f"{work}/src/card_events-{k:03d}.parquet", index=False, coerce_timestamps="us")
+    # A made-up far-future event closes the input so that every buffered event is released.
+    pd.DataFrame({"event_id": [-1], "ts": [pd.Timestamp("2100-01-01", tz="UTC")], "card_id": ["END"],
+                  "location": ["x"], "action": ["login"]}).to_parquet(
+        f"{work}/src/card_events-999.parquet", index=False, coerce_timestamps="us")
+    _use_rocksdb(spark)
+    matches = location_change_stream(jobs.read_table_stream(spark, f"{work}/src", "card_events", 1), "3 hours")
+
+    def store(batch, batch_id):
+        sinks.write_batch(batch, f"{work}/table", batch_id)
+
+    q = (matches.writeStream.outputMode("append").option("checkpointLocation", f"{work}/ckpt")
+         .foreachBatch(store).trigger(availableNow=True).start())
+    jobs.run_available(q)
+    got = {(r.start_event_id, r.end_event_id) for r in sinks.read_batches(spark, f"{work}/table").collect()}
+    expected = {(r.start_event_id, r.end_event_id) for r in activity.card_location_change(spark, str(base)).collect()}
+    assert got == expected
