@@ -177,3 +177,44 @@ def test_location_change_stream_equals_table_job(spark, tables_root):
     got = {(r.start_event_id, r.end_event_id) for r in sinks.read_batches(spark, f"{work}/table").collect()}
     expected = {(r.start_event_id, r.end_event_id) for r in activity.card_location_change(spark, str(base)).collect()}
     assert got == expected
+
+
+def test_top_users_stream_emits_each_closed_window_once(spark, tables_root):
+    from roadlens.plans import activity
+    import os
+    import pandas as pd
+    base = tables_root / "sf0.001"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/src")
+    ua = read_table(spark, str(base), "user_actions").orderBy("id").toPandas()
+    for k, part in enumerate([ua.iloc[: len(ua) // 2], ua.iloc[len(ua) // 2:]]):
+        part.to_parquet(f"{work}/src/user_actions-{k:03d}.parquet", index=False)
+    # A made-up far-future action closes the input; its own window never closes.
+    pd.DataFrame({"id": [-1], "username": ["END"], "ts_ms": [4_000_000_000_000]}).to_parquet(
+        f"{work}/src/user_actions-999.parquet", index=False)
+    q = jobs.top_users_stream(jobs.read_table_stream(spark, f"{work}/src", "user_actions", 1), f"{work}/table",
+                              f"{work}/ckpt", delay="1 hour")
+    jobs.run_available(q)
+    got = sorted(tuple(r) for r in sinks.read_batches(spark, f"{work}/table").drop(sinks.BATCH).collect())
+    expected = sorted(tuple(r) for r in activity.top_users_per_window(spark, str(base)).collect())
+    assert got == expected
+
+
+def test_congestion_stream_with_generous_watermark_equals_table_job(spark, tables_root):
+    import os
+    import pandas as pd
+    base = tables_root / "sf0.001"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/src")
+    _split_into_files(spark, base, f"{work}/src", 2)
+    # A made-up far-future pass closes the input; its own windows never close.
+    pd.DataFrame({"pass_id": [-1], "action_time": [4_000_000_000], "monitor_id": ["9999"], "camera_id": ["1"],
+                  "car": ["END"], "speed": [0.0], "road_id": ["00"], "area_id": ["000"],
+                  "arrival_time": [pd.Timestamp("2100-01-01", tz="UTC")]}).to_parquet(
+        f"{work}/src/passes-999.parquet", index=False, coerce_timestamps="us")
+    q = jobs.congestion_stream(jobs.read_table_stream(spark, f"{work}/src", "passes", 1), f"{work}/table",
+                               f"{work}/ckpt", delay="10000 days")
+    jobs.run_available(q)
+    got = sorted(tuple(r) for r in sinks.read_batches(spark, f"{work}/table").drop(sinks.BATCH).collect())
+    expected = sorted(tuple(r) for r in traffic.traffic_congestion(spark, str(base)).collect())
+    assert [g[:3] + g[4:] for g in got] == [e[:3] + e[4:] for e in expected]
