@@ -25,3 +25,18 @@ def exceeds(speed: Column, limit: Column, factor: str | Decimal = "1") -> Column
     """True when ``speed > limit * factor`` in exact decimal; null inputs give null."""
     f = F.lit(Decimal(str(factor)))
     return exact_decimal(speed) > limit.cast("decimal(12,0)") * f
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of a double column computed exactly in decimal, returned as double.
+
+    A double sum depends on the order of addition, which depends on how the
+    rows are partitioned; the decimal sum does not, so the result is the
+    same on any cluster layout. Null when all inputs are null.
+    """
+    return F.sum(exact_decimal(col)).cast("double")
+
+
+def exact_avg(col: Column) -> Column:
+    """Mean of the non-null values: the exact sum (as double) over their count."""
+    return exact_sum(col) / F.count(col)

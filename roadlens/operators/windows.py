@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.exact import exact_decimal, exact_sum
 from roadlens.operators import ordered
 
 
@@ -35,7 +36,7 @@ def windowed_count_sum(df: DataFrame, keys: Sequence[str], ts: Column, size: str
     """
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (df.groupBy(*keys, w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("pass_count"), F.sum(value).alias("value_sum"))
+            .agg(F.count(F.lit(1)).alias("pass_count"), exact_sum(F.col(value)).alias("value_sum"))
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "pass_count", "value_sum"))
 
@@ -52,11 +53,11 @@ def cumulative_windows(df: DataFrame, keys: Sequence[str], ts: Column, value: st
     start = epoch - F.pmod(epoch, F.lit(max_s))
     step = F.floor((epoch - start) / F.lit(step_s)).cast("int")
     per_step = (df.groupBy(*keys, start.alias("_start"), step.alias("_step"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")))
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact_decimal(F.col(value))).alias("_s")))
     n_steps = max_s // step_s
     expanded = per_step.withColumn("_k", F.explode(F.sequence(F.col("_step") + 1, F.lit(n_steps))))
     return (expanded.groupBy(*keys, "_start", "_k")
-            .agg(F.sum("_n").alias("pass_count"), F.sum("_s").alias("value_sum"))
+            .agg(F.sum("_n").alias("pass_count"), F.sum("_s").cast("double").alias("value_sum"))
             .select(*keys, F.timestamp_seconds("_start").alias("window_start"),
                     F.timestamp_seconds(F.col("_start") + F.col("_k") * step_s).alias("window_end"),
                     "pass_count", "value_sum"))
@@ -79,7 +80,7 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, order: Sequence[str], g
     d = ordered.running(d, [key], order, [("_session", "sum", F.col("_start"))])
     return (d.groupBy(key, "_session")
             .agg(F.min(time_col).alias("first_time"), F.max(time_col).alias("last_time"),
-                 F.count(F.lit(1)).alias("rows"), F.sum(value).alias("value_sum")))
+                 F.count(F.lit(1)).alias("rows"), exact_sum(F.col(value)).alias("value_sum")))
 
 
 def count_windows(df: DataFrame, key: str, order: Sequence[str], order_value: str, size: int,
@@ -95,7 +96,7 @@ def count_windows(df: DataFrame, key: str, order: Sequence[str], order_value: st
     d = ordered.positions(d, [key], order, "_pos")
     g = F.floor((F.col("_pos") - 1) / size).cast("long") + 1
     return (d.groupBy(key, g.alias("group_no"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("value_sum"),
+            .agg(F.count(F.lit(1)).alias("_n"), exact_sum(F.col(value)).alias("value_sum"),
                  F.max_by(F.col(last_col), F.col("_pos")).alias("last_value"))
             .where(F.col("_n") == size)
             .drop("_n"))
@@ -120,7 +121,7 @@ def sliding_count_windows(df: DataFrame, key: str, order: Sequence[str], order_v
                  F.explode(F.when(first_fire <= F.col("_pos") + size - 1, targets)
                            .otherwise(F.array().cast("array<bigint>"))).alias("position"))
     return (t.groupBy(key, "position")
-            .agg(F.sum(value).alias("value_sum"),
+            .agg(exact_sum(F.col(value)).alias("value_sum"),
                  F.max(F.when(F.col("_pos") == F.col("position"), F.col(id_col))).alias("fire_id"),
                  F.max(F.when(F.col("_pos") == F.col("position"), F.lit(1))).alias("_present"))
             .where(F.col("_present").isNotNull())

@@ -338,7 +338,7 @@ FROM p GROUP BY monitor_id, ws
 PASS_COUNTS_TUMBLING_SQL = f"""
 WITH p AS (SELECT monitor_id, speed, CAST(floor(action_time / 600.0) AS BIGINT) * 600 AS ws FROM ({_DISTINCT}))
 SELECT monitor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 600) * 1000000) AS window_end,
-       count(*) AS pass_count, sum(speed) AS speed_sum
+       count(*) AS pass_count, CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS speed_sum
 FROM p GROUP BY monitor_id, ws
 """
 
@@ -346,7 +346,7 @@ PASS_COUNTS_ARRIVAL_WINDOW_SQL = f"""
 WITH p AS (SELECT monitor_id, speed, CAST(floor(epoch_us(arrival_time) / 60000000.0) AS BIGINT) * 60 AS ws
            FROM ({_DISTINCT}))
 SELECT monitor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
-       count(*) AS pass_count, sum(speed) AS speed_sum
+       count(*) AS pass_count, CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS speed_sum
 FROM p GROUP BY monitor_id, ws
 """
 
@@ -358,7 +358,7 @@ days AS (SELECT monitor_id, d, min(h) AS first_h FROM p GROUP BY monitor_id, d),
 steps AS (SELECT monitor_id, d, unnest(range(first_h + 1, 25)) AS k FROM days)
 SELECT s.monitor_id, make_timestamp(s.d * 1000000) AS window_start,
        make_timestamp((s.d + s.k * 3600) * 1000000) AS window_end,
-       count(*) AS pass_count, sum(p.speed) AS speed_sum
+       count(*) AS pass_count, CAST(sum(CAST(CAST(p.speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS speed_sum
 FROM steps s JOIN p ON p.monitor_id = s.monitor_id AND p.d = s.d AND p.h < s.k
 GROUP BY s.monitor_id, s.d, s.k
 """
@@ -372,21 +372,21 @@ s AS (SELECT *, sum(new_session) OVER (PARTITION BY car ORDER BY action_time, pa
                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT car, make_timestamp(min(action_time) * 1000000) AS session_start,
        make_timestamp((max(action_time) + 10) * 1000000) AS session_end,
-       count(*) AS pass_count, sum(speed) AS speed_sum
+       count(*) AS pass_count, CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS speed_sum
 FROM s GROUP BY car, sid
 """
 
 SPEED_SUM_PER_5_PASSES_SQL = f"""
 WITH p AS (SELECT *, row_number() OVER (PARTITION BY car ORDER BY action_time, pass_id) AS pos
            FROM ({_CAR_PASSES}))
-SELECT car, CAST(floor((pos - 1) / 5) AS BIGINT) + 1 AS group_no, sum(speed) AS speed_sum,
+SELECT car, CAST(floor((pos - 1) / 5) AS BIGINT) + 1 AS group_no, CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) AS speed_sum,
        max(CASE WHEN pos % 5 = 0 THEN pass_id END) AS last_pass_id
 FROM p GROUP BY car, CAST(floor((pos - 1) / 5) AS BIGINT) + 1 HAVING count(*) = 5
 """
 
 SPEED_SUM_LAST5_EVERY2_SQL = f"""
 WITH p AS (SELECT *, row_number() OVER w AS pos,
-                  sum(speed) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s5
+                  CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS DOUBLE) AS s5
            FROM ({_CAR_PASSES}) WINDOW w AS (PARTITION BY car ORDER BY action_time, pass_id))
 SELECT car, pos AS position, pass_id, s5 AS speed_sum FROM p WHERE pos % 2 = 0
 """

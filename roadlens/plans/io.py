@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.exact import exact_avg
 from roadlens.operators.dedup import distinct_records
 from roadlens.operators.lateness import watermark_before
 from roadlens.operators.routing import parity_tag, place_by_rule, rebalance, rows_per_partition, tag_rows
@@ -91,7 +92,7 @@ def stream_congestion_exact(passes: DataFrame, delay_s: int = 60) -> DataFrame:
     p = p.withColumn("_ws", F.explode(F.sequence(base - 240, base, F.lit(60).cast("long"))))
     kept = p.where(F.col("watermark").isNull() | (F.col("watermark") < F.col("_ws") + 300))
     return (kept.groupBy("_ws", "monitor_id")
-            .agg(F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).cast("int").alias("car_count"))
+            .agg(exact_avg(F.col("speed")).alias("avg_speed"), F.count(F.lit(1)).cast("int").alias("car_count"))
             .select((F.col("_ws") * 1000).alias("start_time"), ((F.col("_ws") + 300) * 1000).alias("end_time"),
                     "monitor_id", "avg_speed", "car_count"))
 
@@ -178,7 +179,7 @@ WITH p AS (SELECT *, max(action_time) OVER (ORDER BY arrival_time, pass_id
 w AS (SELECT monitor_id, speed, wm,
              (CAST(floor(action_time / 60.0) AS BIGINT) - unnest(range(0, 5))) * 60 AS ws FROM p)
 SELECT ws * 1000 AS start_time, (ws + 300) * 1000 AS end_time, monitor_id,
-       avg(speed) AS avg_speed, CAST(count(*) AS INTEGER) AS car_count
+       CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) / count(speed) AS avg_speed, CAST(count(*) AS INTEGER) AS car_count
 FROM w WHERE wm IS NULL OR wm < ws + 300 GROUP BY ws, monitor_id
 """
 

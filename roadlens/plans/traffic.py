@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.exact import exceeds
+from roadlens.functions.exact import exact_avg, exceeds
 from roadlens.functions.time import format_utc
 from roadlens.operators import ordered
 from roadlens.operators.dedup import distinct_records, first_per_key, last_per_key
@@ -98,7 +98,7 @@ def congestion_windows(passes: DataFrame, size: str = "5 minutes", slide: str =
     """
     return (sliding_windows(passes, F.timestamp_seconds("action_time"), size, slide)
             .groupBy("window", "monitor_id")
-            .agg(F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).cast("int").alias("car_count"))
+            .agg(exact_avg(F.col("speed")).alias("avg_speed"), F.count(F.lit(1)).cast("int").alias("car_count"))
             .select(F.unix_millis(F.col("window.start")).alias("start_time"),
                     F.unix_millis(F.col("window.end")).alias("end_time"),
                     "monitor_id", "avg_speed", "car_count"))
@@ -278,7 +278,7 @@ WITH p AS (SELECT DISTINCT ON (pass_id) * FROM passes),
 w AS (SELECT monitor_id, speed,
              (CAST(floor(action_time / 60.0) AS BIGINT) - unnest(range(0, 5))) * 60 AS ws FROM p)
 SELECT ws * 1000 AS start_time, (ws + 300) * 1000 AS end_time, monitor_id,
-       avg(speed) AS avg_speed, CAST(count(*) AS INTEGER) AS car_count
+       CAST(sum(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38,12))) AS DOUBLE) / count(speed) AS avg_speed, CAST(count(*) AS INTEGER) AS car_count
 FROM w GROUP BY ws, monitor_id
 """
 
