@@ -90,18 +90,35 @@ def traffic_speeding_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- congestion ----------------------------------------------------------
 
-def congestion_windows(passes: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+def congestion_windows(passes: DataFrame, size_s: int = 300, slide_s: int = 60) -> DataFrame:
     """Mean speed and number of passes per monitor in sliding event-time windows.
 
     ``car_count`` counts passes, not distinct cars. Input must already be one
-    row per pass.
+    row per pass. On a table, passes are first aggregated per monitor and
+    slide-sized step (count, exact speed sum), and only those partial sums
+    are copied into the ``size_s / slide_s`` windows that contain the step,
+    so rows are not multiplied before the shuffle. A stream uses Spark's
+    sliding ``window`` directly, as streams allow one aggregation.
     """
-    return (sliding_windows(passes, F.timestamp_seconds("action_time"), size, slide)
-            .groupBy("window", "monitor_id")
-            .agg(exact_avg(F.col("speed")).alias("avg_speed"), F.count(F.lit(1)).cast("int").alias("car_count"))
-            .select(F.unix_millis(F.col("window.start")).alias("start_time"),
-                    F.unix_millis(F.col("window.end")).alias("end_time"),
-                    "monitor_id", "avg_speed", "car_count"))
+    if passes.isStreaming:
+        return (sliding_windows(passes, F.timestamp_seconds("action_time"), f"{size_s} seconds", f"{slide_s} seconds")
+                .groupBy("window", "monitor_id")
+                .agg(exact_avg(F.col("speed")).alias("avg_speed"), F.count(F.lit(1)).cast("int").alias("car_count"))
+                .select(F.unix_millis(F.col("window.start")).alias("start_time"),
+                        F.unix_millis(F.col("window.end")).alias("end_time"),
+                        "monitor_id", "avg_speed", "car_count"))
+    step = F.col("action_time") - F.pmod(F.col("action_time"), F.lit(slide_s))
+    per_step = (passes.groupBy("monitor_id", step.alias("_step"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.count("speed").alias("_k"),
+                     F.sum(F.col("speed").cast("decimal(38,12)")).alias("_s")))
+    starts = F.sequence(F.col("_step") - (size_s - slide_s), F.col("_step"), F.lit(slide_s).cast("long"))
+    per_window = (per_step.withColumn("_ws", F.explode(starts))
+                  .groupBy("_ws", "monitor_id")
+                  .agg(F.sum("_n").alias("_n"), F.sum("_k").alias("_k"), F.sum("_s").alias("_s")))
+    return per_window.select((F.col("_ws") * 1000).alias("start_time"),
+                             ((F.col("_ws") + size_s) * 1000).alias("end_time"), "monitor_id",
+                             (F.col("_s").cast("double") / F.col("_k")).alias("avg_speed"),
+                             F.col("_n").cast("int").alias("car_count"))
 
 
 def traffic_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
