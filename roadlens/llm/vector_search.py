@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from roadlens.llm.common import read_table, staged
 
 PIVOTS = 128  # a seeded sample of the vectors
-PLACES = 12  # nearest pivots kept per vector
-RERANKED = 96  # vectors of a block whose cosine is computed, per query
+PLACES = 96  # nearest pivots kept per vector
+RERANKED = 160  # vectors of a block whose cosine is computed, per query
 BLOCK_VECTORS = 1024
 BLOCK_QUERIES = 2048
 NEIGHBOURS = 5
