@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import read_table
-from roadlens.llm.tokens import WordEncoder, in_slices, load_tokenizer_text
+from roadlens.llm.tokens import WordEncoder, in_slices, kept_in_worker, load_tokenizer_text
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 4096
@@ -78,7 +78,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     width = 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = kept_in_worker(WordEncoder, definition)
         fit = BestFit(capacity, open_limit, TaskContext.get().partitionId() << 40)
         for batch in batches:
             keys = batch.column(0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import read_table
-from roadlens.llm.tokens import PreTokenCounter, in_slices, load_tokenizer_text
+from roadlens.llm.tokens import PreTokenCounter, in_slices, kept_in_worker, load_tokenizer_text
 
 TOKEN_LIMIT = 512
 
@@ -32,7 +32,7 @@ def count_tokens(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text:
     definition = load_tokenizer_text(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PreTokenCounter(definition)
+        counter = kept_in_worker(PreTokenCounter, definition)
         for batch in batches:
             counts: list[int] = []
             for _, texts in in_slices(batch.column(2).to_pylist()):

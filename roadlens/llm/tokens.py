@@ -12,11 +12,11 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 # Entries a dictionary may hold before it starts anew, which bounds a task's
 # memory; frequent parts return at once.
-MAX_PARTS = 1_000_000
+MAX_PARTS = 2_000_000
 ENCODE_AT_ONCE = 20_000
 
 
@@ -26,6 +26,18 @@ def load_tokenizer_text(path: str) -> str:
         return f.read()
 
 
+def kept_in_worker(make: Callable[[str], object], definition: str) -> object:
+    """``make(definition)``, made once per Python worker process and used by all its tasks."""
+    import sys
+    from types import ModuleType
+
+    store = sys.modules.setdefault("roadlens_worker_state", ModuleType("roadlens_worker_state")).__dict__
+    name = f"{make.__name__}-{hash(definition)}"
+    if name not in store:
+        store[name] = make(definition)
+    return store[name]
+
+
 def _tokenizer(definition: str):
     import os
 
