@@ -4,14 +4,10 @@
 data one cloned plate can hold a third of all sightings, so that task would
 sort a third of the table alone. The helpers here split such hot keys:
 
-1. ``split_hot_keys`` counts rows per key (a partial aggregate, cheap) and,
-   for the keys above ``rows_per_split`` rows, cuts their range of the
-   leading order value into slices of about ``rows_per_split`` rows. Other
-   keys keep split 0. The hot-key table is bounded by construction (at most
-   ``total_rows / rows_per_split`` rows, and ``max_hot_keys``) and is
-   broadcast; keys past ``max_hot_keys`` stay whole, which is still exact.
-   With no hot key the split columns are constants and the carry steps
-   below fold away.
+1. ``split_hot_keys`` counts rows per key (a partial aggregate, cheap) and
+   cuts the keys above ``rows_per_split`` rows into slices: ranges of the
+   leading order value that hold about ``rows_per_split`` rows each, however
+   unevenly the values are spread. Other keys keep split 0.
 2. Window functions then partition by ``(key, split)``. What a split needs
    from the splits before it (the last row, a running total) is carried over
    from a per-split summary that only exists for hot keys, so the carry table
@@ -27,11 +23,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import staged
+
 SPLIT = "_split"
 HOT = "_hot"
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 100_000
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -40,42 +37,30 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], order_value: str | Column,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
                    counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``_split`` (slice of a hot key, 0 otherwise) and ``_hot``.
 
     ``order_value`` is a numeric column that leads the key's order (an epoch
-    value or id); slices are ranges of it, so they follow the order.
-
-    The hot keys are found first by one grouped count (combined map-side).
-    At most ``max_hot_keys`` of them come back, one small row each, and are
-    broadcast to the data. When no key is hot, ``_split`` and ``_hot`` are
-    constants, and the optimizer removes every carry step downstream.
-    ``counts_from`` may name a cheaper source of the same keys and order
-    values (for example the input before de-duplication): the counts only
-    steer the slicing, so they need not be exact.
+    value or id); slices are ranges of it, so they follow the order. Rows of
+    one key with the same value share a slice. ``counts_from`` may name a
+    cheaper source of the same keys and order values (for example the input
+    before de-duplication): the counts only steer the slicing, so they need
+    not be exact.
     """
     o = F.col(order_value) if isinstance(order_value, str) else order_value
-    hot = ((counts_from if counts_from is not None else df).groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-           .where(F.col("_n") > F.lit(rows_per_split))
-           .orderBy(F.desc("_n"))
-           .limit(max_hot_keys)
-           .withColumn("_width", F.greatest(
-               F.lit(1.0),
-               F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_split))
-                      / F.col("_n")).cast("double")))
-           .select(*keys, "_lo", "_width"))
-    rows = hot.collect()
-    if not rows:
-        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
-    stats = df.sparkSession.createDataFrame(rows, hot.schema)
-    joined = df.join(F.broadcast(stats), list(keys), "left")
-    split = F.floor((o - F.col("_lo")).cast("double") / F.col("_width")).cast("long")
-    return (joined
-            .withColumn(SPLIT, F.coalesce(split, F.lit(0).cast("long")))
-            .withColumn(HOT, F.col("_lo").isNotNull())
-            .drop("_lo", "_width"))
+    source = (counts_from if counts_from is not None else df).select(*keys, o.alias("_at"))
+    hot = staged(source.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_split)
+                 .select(*keys), "hot-keys")
+    values = source.join(hot, list(keys), "left_semi").groupBy(*keys, "_at").agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_at"))
+    slices = (values.withColumn("_slice", F.floor((upto - F.col("_n")) / rows_per_split))
+              .groupBy(*keys, "_slice").agg(F.min("_at").alias("_from")))
+    starts = staged(slices.groupBy(*keys).agg(F.sort_array(F.collect_list("_from")).alias("_starts")), "hot-slices")
+    begun = F.size(F.filter("_starts", lambda start: start <= F.col("_at")))
+    return (df.withColumn("_at", o).join(starts, list(keys), "left")
+            .withColumn(SPLIT, F.when(F.col("_starts").isNull(), F.lit(0)).otherwise(begun).cast("long"))
+            .withColumn(HOT, F.col("_starts").isNotNull())
+            .drop("_starts", "_at"))
 
 
 def _part(keys: Sequence[str]) -> list[str]:
@@ -98,8 +83,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(SPLIT)))
              .where(F.col("_carry").isNotNull())
              .select(*part, "_carry"))
-    # One row per non-first slice of a hot key: bounded, so broadcast.
-    return (local.join(F.broadcast(carry), part, "left")
+    return (local.join(carry, part, "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
             .drop("_carry"))
 
@@ -127,7 +111,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(*part, *[carry_fn[kind](F.col(f"_t_{name}")).over(before).alias(f"_c_{name}")
                                    for name, kind, _ in specs])
-    out = out.join(F.broadcast(carry), part, "left")
+    out = out.join(carry, part, "left")
     for name, kind, _ in specs:
         c, v = F.col(f"_c_{name}"), F.col(name)
         if kind == "max":

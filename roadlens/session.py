@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (all epoch conversions and
 # formatted bounds are UTC), adaptive execution for runtime re-planning of
@@ -75,3 +75,16 @@ def cut_lineage(df):
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), "roadlens", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    Its consumers then share one computation, a lost executor costs a reread
+    instead of the whole lineage, and Spark knows the table's size when it
+    chooses joins.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -22,8 +22,8 @@ JSON_TOPIC = "car_pass_json"
 PARSED_COLUMNS = ["action_time", "monitor_id", "camera_id", "car", "speed", "road_id", "area_id"]
 PARSED_TYPES = {"action_time": "bigint", "speed": "double"}
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # JSON keys of each field: camelCase first, then the snake_case spelling
 # some producers send.
@@ -72,10 +72,17 @@ def parse_csv_value(value: Column) -> Column:
     return F.struct(ok.alias("ok"), *[F.when(ok, parsed[c]).alias(c) for c in PARSED_COLUMNS])
 
 
-_JSON_SCHEMA = T.StructType(
-    [T.StructField(k, T.LongType() if f == "action_time" else T.DoubleType() if f == "speed" else T.StringType())
-     for f, keys in JSON_KEYS.items() for k in keys if k]
-    + [T.StructField("_corrupt", T.StringType())])
+# A message is parsed as a field of an enclosing object whose last field must
+# also be read: anything before or after one complete object breaks that.
+_AFTER_MESSAGE = "after the message"
+_JSON_SCHEMA = T.StructType([
+    T.StructField("message", T.StructType([
+        T.StructField(k, T.LongType() if f == "action_time" else T.DoubleType() if f == "speed" else T.StringType())
+        for f, keys in JSON_KEYS.items() for k in keys if k])),
+    T.StructField(_AFTER_MESSAGE, T.IntegerType()),
+    T.StructField("_corrupt", T.StringType())])
+_STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
 
 
 def parse_json_value(value: Column) -> Column:
@@ -83,18 +90,19 @@ def parse_json_value(value: Column) -> Column:
 
     Ok when the value is one complete JSON object (nothing after it), its
     action time is a JSON integer that fits a bigint and its speed is a
-    number or null. Keys match case-sensitively; camelCase is read first,
-    the snake_case spelling when that is absent. Extra keys are ignored.
+    number or null. Keys match case-sensitively; the snake_case spelling of a
+    key is read when the camelCase key is absent. Extra keys are ignored.
     """
-    j = F.from_json(value, _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    enclosed = F.concat(F.lit('{"message":'), value, F.lit(f',"{_AFTER_MESSAGE}":1}}'))
+    j = F.from_json(enclosed, _JSON_SCHEMA, _STRICT_JSON)
+    message, keys = j["message"], F.json_object_keys(value)
 
     def pick(field: str) -> Column:
         camel, snake = JSON_KEYS[field]
-        return F.coalesce(j[camel], j[snake]) if snake else j[camel]
+        return F.when(F.array_contains(keys, camel), message[camel]).otherwise(message[snake]) if snake else message[camel]
 
-    ends_as_object = F.regexp_replace(value, r"[ \t\r\n]+$", "").endswith("}")
-    ok = F.coalesce(j.isNotNull() & j["_corrupt"].isNull() & ends_as_object & pick("action_time").isNotNull(),
-                    F.lit(False))
+    ok = F.coalesce(message.isNotNull() & j["_corrupt"].isNull() & (j[_AFTER_MESSAGE] == 1)
+                    & pick("action_time").isNotNull(), F.lit(False))
     return F.struct(ok.alias("ok"), *[F.when(ok, pick(c)).alias(c) for c in PARSED_COLUMNS])
 
 

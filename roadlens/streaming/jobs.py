@@ -29,15 +29,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up, in
-    the order they appear; each trigger takes at most
-    ``max_files_per_trigger`` new files.
+    ``<name>.parquet`` and ``<name>-*.parquet`` are picked up, be they files
+    or folders of part files, in the order they appear; each trigger takes at
+    most ``max_files_per_trigger`` new files.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def run_available(query: StreamingQuery) -> None:
