@@ -1,7 +1,4 @@
-"""Worked examples: small hand-made inputs with results derived by hand.
-
-All rows here are made up for the tests.
-"""
+"""Worked examples: small inputs made up for the tests, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -9,93 +6,72 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from roadlens.operators.joins import interval_join, session_join
 from roadlens.operators.patterns import alternating_pairs, consecutive_matches
-from roadlens.plans import events, pairs, traffic
-
-MONITORS = [("0000", "02", 60, "01"), ("0001", "02", 60, "02"), ("0002", "03", 80, "01"),
-            ("0004", "05", 100, "03"), ("0005", "04", 0, None), ("0021", "04", 0, None), ("0023", "05", 0, None)]
-PASS_ROWS = [
-    (1686647522, "0003", "1", "豫A99999", 60.0, "01", "20"),
-    (1686647523, "0004", "1", "豫A99999", 80.0, "01", "20"),
-    (1686647523, "0004", "1", "豫A99999", 80.0, "01", "10"),
-    (1686647524, "0005", "1", "豫A99998", 60.0, "01", "30"),
-    (1686647524, "0005", "1", "豫A99997", 60.0, "01", "10"),
-    (1686647522, "0003", "1", "豫B99999", 60.0, "01", "10"),
-    (1686647523, "0004", "1", "豫C99999", 80.0, "01", "20"),
-    (1686647523, "0004", "1", "豫D99999", 80.0, "01", "30"),
-    (1686647524, "0005", "1", "豫A99998", 60.0, "01", "30"),
-    (1686647524, "0005", "1", "豫A99997", 60.0, "01", "10"),
-]
+from roadlens.operators.windows import cumulative_windows
+from roadlens.plans import activity, events, pairs, traffic
+
+START = 1_700_000_100  # a full five minutes
 PASS_SCHEMA = ("pass_id long, action_time long, monitor_id string, camera_id string, car string, speed double, "
                "road_id string, area_id string, arrival_time timestamp")
 
 
-def sample_passes(spark):
-    base = dt.datetime(2023, 6, 13, 9, 12, 0)
-    rows = [(i + 1, *r, base + dt.timedelta(seconds=i)) for i, r in enumerate(PASS_ROWS)]
-    return spark.createDataFrame(rows, PASS_SCHEMA)
+def passes_at(spark, rows):
+    """Passes from ``(seconds after START, monitor, car, speed, road, area)`` in arrival order."""
+    arrival = dt.datetime(2024, 5, 6, 7, 8, 0)
+    return spark.createDataFrame(
+        [(i, START + t, monitor, "1", car, float(speed), road, area, arrival + dt.timedelta(seconds=i))
+         for i, (t, monitor, car, speed, road, area) in enumerate(rows, 1)], PASS_SCHEMA)
 
 
-def sample_monitors(spark):
-    return spark.createDataFrame(MONITORS, "monitor_id string, road_id string, speed_limit int, area_id string")
+def two_cars(spark):
+    return passes_at(spark, [(5, "1001", "K1", 70, "11", "501"), (8, "1002", "K1", 95, "11", "502"),
+                             (30, "1002", "K2", 130, "11", "502"), (200, "1001", "K1", 50, "11", "501")])
 
 
-def test_speeding_uses_zero_limits_and_upserts(spark):
-    rows = traffic.speeding_records(sample_passes(spark), sample_monitors(spark)).collect()
-    assert sorted((r.car, r.action_time) for r in rows) == [("豫A99997", 1686647524), ("豫A99998", 1686647524)]
-    strict = traffic.strict_speeding_records(sample_passes(spark), sample_monitors(spark)).collect()
-    assert len(strict) == 4 and all(r.monitor_id == "0005" for r in strict)
+def one_car(spark, speeds):
+    return passes_at(spark, [(10 * i, "1001", "K1", v, "11", "501") for i, v in enumerate(speeds)])
 
 
-def test_congestion_and_top_two(spark):
-    cong = traffic.congestion_windows(sample_passes(spark))
-    rows = cong.collect()
-    assert len(rows) == 15
-    per = {(r.monitor_id, r.avg_speed, r.car_count) for r in rows}
-    assert per == {("0003", 60.0, 2), ("0004", 80.0, 4), ("0005", 60.0, 4)}
-    top = traffic.slowest_monitors(cong).collect()
-    assert len(top) == 10
-    assert {(r.monitor_id, r.rn) for r in top} == {("0005", 1), ("0003", 2)}
+def test_speeding_starts_a_tenth_over_the_limit(spark):
+    monitors = spark.createDataFrame([("1001", "11", 60, "501"), ("1002", "11", 100, "502")],
+                                     "monitor_id string, road_id string, speed_limit int, area_id string")
+    rows = traffic.speeding_records(two_cars(spark), monitors).collect()
+    assert sorted((r.car, r.action_time - START) for r in rows) == [("K1", 5), ("K2", 30)]
+    assert traffic.strict_speeding_records(two_cars(spark), monitors).count() == 2
 
 
-def test_cloned_plate_sample(spark):
-    rows = traffic.cloned_plate_alerts(sample_passes(spark)).collect()
-    assert [(r.car, r.create_time) for r in rows] == [("豫A99999", 1686647523000)]
+def test_congestion_windows_and_slowest_monitors(spark):
+    windows = traffic.congestion_windows(two_cars(spark))
+    found = sorted((r.monitor_id, r.avg_speed, r.car_count) for r in windows.collect())
+    assert found == sorted([("1001", 70.0, 1)] * 3 + [("1001", 60.0, 2)] * 2 + [("1001", 50.0, 1)] * 3
+                           + [("1002", 112.5, 2)] * 5)
+    assert {(r.monitor_id, r.rn) for r in traffic.slowest_monitors(windows).collect()} == {("1001", 1), ("1002", 2)}
 
 
-def test_offender_tracks_sample(spark):
-    watch = spark.createDataFrame([(1, "豫A99999", "x", 0)], "violation_id long, car string, violation string, "
-                                                              "create_time long")
-    rows = traffic.offender_tracks(sample_passes(spark), watch).collect()
-    assert sorted(r.rowkey for r in rows) == ["豫A99999_1686647522", "豫A99999_1686647523"]
+def test_one_plate_at_two_monitors_within_seconds(spark):
+    rows = traffic.cloned_plate_alerts(two_cars(spark)).collect()
+    assert [(r.car, r.create_time) for r in rows] == [("K1", (START + 8) * 1000)]
 
 
-def test_area_distribution_sample(spark):
-    p = sample_passes(spark)
-    rows = traffic.area_distribution(p).collect()
-    assert {(r.area_id, r.car_count) for r in rows} == {("10", 3), ("20", 2), ("30", 2)}
+def test_tracks_and_areas(spark):
+    watch = spark.createDataFrame([(1, "K2", "x", 0)], "violation_id long, car string, violation string, create_time long")
+    assert [r.rowkey for r in traffic.offender_tracks(two_cars(spark), watch).collect()] == [f"K2_{START + 30}"]
+    assert {(r.area_id, r.car_count) for r in traffic.area_distribution(two_cars(spark)).collect()} == {
+        ("501", 1), ("502", 2)}
 
 
-def test_running_max_and_count_windows(spark):
-    rows = [(i + 1, 100 + i, "0001", "1", "K", float(v), "01", "001", dt.datetime(2024, 1, 1, 0, 0, i))
-            for i, v in enumerate([1, 2, 3, 4, 5, 6, 7, 8])]
-    p = spark.createDataFrame(rows, PASS_SCHEMA)
+def test_count_windows_and_running_maximum(spark):
+    p = one_car(spark, [4, 9, 2, 7, 7, 1])
     sums = events.speed_sum_last5_every2_of(p, rows_per_split=2).orderBy("position").collect()
-    assert [r.speed_sum for r in sums] == [3.0, 10.0, 20.0, 30.0]
-    groups = events.speed_sum_per_5_passes_of(p).collect()
-    assert [(r.group_no, r.speed_sum) for r in groups] == [(1, 15.0)]
-    first3 = spark.createDataFrame([(i + 1, 100 + i, "0001", "1", "K", float(v), "01", "001",
-                                     dt.datetime(2024, 1, 1, 0, 0, i)) for i, v in enumerate([20, 30, 10])],
-                                   PASS_SCHEMA)
-    assert [r.max_speed for r in events.running_max_speed_of(first3).orderBy("pass_id").collect()] == [20, 30, 30]
+    assert [r.speed_sum for r in sums] == [13.0, 22.0, 26.0]
+    assert [(r.group_no, r.speed_sum) for r in events.speed_sum_per_5_passes_of(p).collect()] == [(1, 29.0)]
+    assert [r.max_speed for r in events.running_max_speed_of(p).orderBy("pass_id").collect()] == [4, 9, 9, 9, 9, 9]
 
 
 def test_threshold_history_follows_reading_order(spark):
-    rows = [(i + 1, 100 + i, "0001", "1", "K", float(v), "01", "001", dt.datetime(2024, 1, 1, 0, 0, i))
-            for i, v in enumerate([37, 38, 39, 35, 41, 40])]
-    p = spark.createDataFrame(rows, PASS_SCHEMA)
-    got = events.speed_threshold_history_of(p, threshold=38.0, min_readings=3).collect()
-    assert [list(r.speeds) for r in got] == [[39.0, 41.0, 40.0]]
+    got = events.speed_threshold_history_of(one_car(spark, [52, 10, 70, 50, 61]), threshold=50.0, min_readings=3)
+    assert [list(r.speeds) for r in got.collect()] == [[52.0, 70.0, 61.0]]
 
 
 def test_consecutive_matches_skip_a_timed_out_start(spark):
@@ -105,65 +81,38 @@ def test_consecutive_matches_skip_a_timed_out_start(spark):
     assert sorted(r.t for r in got) == [100, 160]
 
 
-def test_card_sample(spark):
-    day = dt.datetime(2018, 4, 13)
-    raw = [("12:00:00", "Beijing", "purchase"), ("12:01:00", "ZhengZhou", "login"),
-           ("12:03:00", "Shanghai", "purchase"), ("12:03:16", "ZhengZhou", "purchase"),
-           ("12:03:17", "Shenzhen", "purchase"), ("12:07:00", "Beijing", "purchase"),
-           ("12:21:00", "Shanghai", "purchase"), ("12:41:00", "Beijing", "purchase")]
-    rows = [(i + 1, day + dt.timedelta(hours=int(t[:2]), minutes=int(t[3:5]), seconds=int(t[6:])), "1", loc, a)
-            for i, (t, loc, a) in enumerate(raw)]
-    ev = spark.createDataFrame(rows, "event_id long, ts timestamp, card_id string, location string, action string")
-    from roadlens.plans import activity
-    got = activity.card_location_change_of(ev).collect()
-    assert sorted((r.start_event_id, r.end_event_id) for r in got) == [(1, 3), (4, 5)]
-    adj = activity.card_adjacent_purchases_of(ev).collect()
-    assert sorted((r.first_event_id, r.second_event_id) for r in adj) == [(3, 4), (4, 5), (5, 6)]
+def test_purchases_in_two_cities_within_minutes(spark):
+    places = [(0, "Oslo"), (4, "Bergen"), (5, "Oslo"), (30, "Bergen")]
+    rows = [(i, dt.datetime(2024, 5, 6, 8, minute), "c", city, "purchase") for i, (minute, city) in enumerate(places, 1)]
+    cards = spark.createDataFrame(rows, "event_id long, ts timestamp, card_id string, location string, action string")
+    assert [(r.start_event_id, r.end_event_id) for r in activity.card_location_change_of(cards).collect()] == [(1, 2)]
+    adjacent = activity.card_adjacent_purchases_of(cards).collect()
+    assert sorted((r.first_event_id, r.second_event_id) for r in adjacent) == [(1, 2), (2, 3)]
 
 
 def test_interval_join_bounds_are_inclusive(spark):
-    def t(hh, mm):
-        return int(dt.datetime(2023, 6, 15, hh, mm, tzinfo=dt.timezone.utc).timestamp())
-
-    left = spark.createDataFrame([("k", 1, t(17, 23)), ("k", 5, t(17, 24))], "car string, left_pass_id long, left_time long")
-    right = spark.createDataFrame([("k", 2, t(17, 21)), ("k", 3, t(17, 24)), ("k", 4, t(17, 25))],
+    left = spark.createDataFrame([("k", 1, 1000)], "car string, left_pass_id long, left_time long")
+    right = spark.createDataFrame([("k", i, t) for i, t in enumerate([879, 880, 1060, 1061])],
                                   "car string, right_pass_id long, right_time long")
-    from roadlens.operators.joins import interval_join
     got = interval_join(left, right, "car", "left_time", "right_time", -120, 60).collect()
-    assert sorted((r.left_pass_id, r.right_pass_id) for r in got) == [(1, 2), (1, 3), (5, 3), (5, 4)]
-
+    assert sorted(r.right_pass_id for r in got) == [1, 2]
 
-def test_late_firings_and_too_late_rows(spark):
-    base = dt.datetime(2023, 6, 13, 14, 0, 0, tzinfo=dt.timezone.utc)
 
-    def at(m, s):
-        return int((base + dt.timedelta(minutes=m, seconds=s)).timestamp())
+def test_late_passes_fire_a_window_again_until_they_are_too_late(spark):
+    minutes = [2, 5, 13, 4, 30, 3]
+    p = passes_at(spark, [(300 + 60 * m, "1001", "K1", 50, "11", "501") for m in minutes])  # START + 300 is a full ten
+    fired = {}
+    for r in events.late_window_firings_of(p).collect():
+        start = int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) - START - 300
+        fired.setdefault(start // 60, []).append((r.firing_no, r.pass_count))
+    assert {k: sorted(v) for k, v in fired.items()} == {0: [(0, 2), (1, 3)], 10: [(0, 1)], 30: [(0, 1)]}
+    assert [r.pass_id for r in events.too_late_passes_of(p).collect()] == [6]
 
-    times = [at(27, 12), at(28, 13), at(31, 10), at(26, 12), at(32, 10), at(42, 10), at(25, 0)]
-    rows = [(i + 1, tt, "0001", "1", "K", 50.0, "01", "001", dt.datetime(2024, 1, 1, 0, 0, i))
-            for i, tt in enumerate(times)]
-    p = spark.createDataFrame(rows, PASS_SCHEMA)
-    fired = events.late_window_firings_of(p).collect()
-    by_window = {}
-    for r in fired:
-        by_window.setdefault(r.window_start.strftime("%H:%M"), []).append((r.firing_no, r.pass_count))
-    assert sorted(by_window["14:20"]) == [(0, 2), (1, 3)]
-    assert by_window["14:30"] == [(0, 2)] and by_window["14:40"] == [(0, 1)]
-    late = events.too_late_passes_of(p).collect()
-    assert [r.pass_id for r in late] == [7]
 
-
-def test_window_join_sample(spark):
-    def t(hh, mm):
-        return int(dt.datetime(2023, 6, 15, hh, mm, 10, tzinfo=dt.timezone.utc).timestamp())
-
-    rows = [(1, t(17, 23), "0001", "1", "k", 1.0, "01", "001", dt.datetime(2024, 1, 1)),
-            (2, t(17, 33), "0001", "1", "k", 4.0, "01", "001", dt.datetime(2024, 1, 1)),
-            (3, t(17, 21), "0001", "1", "k", 2.0, "02", "001", dt.datetime(2024, 1, 1)),
-            (4, t(17, 31), "0001", "1", "k", 3.0, "02", "001", dt.datetime(2024, 1, 1))]
-    p = spark.createDataFrame(rows, PASS_SCHEMA)
-    got = pairs.road_pair_window_join_of(p).collect()
-    assert sorted((r.left_pass_id, r.right_pass_id) for r in got) == [(1, 3), (2, 4)]
+def test_window_join_pairs_only_within_a_window(spark):
+    p = passes_at(spark, [(310, "1001", "K1", 50, "01", "501"), (899, "1001", "K1", 50, "02", "501"),
+                          (900, "1001", "K1", 50, "02", "501")])
+    assert [(r.left_pass_id, r.right_pass_id) for r in pairs.road_pair_window_join_of(p).collect()] == [(1, 2)]
 
 
 def test_alternating_pairs_take_every_other_valid_pair(spark):
@@ -174,31 +123,17 @@ def test_alternating_pairs_take_every_other_valid_pair(spark):
 
 
 def test_session_join_forms_sessions_over_both_sides(spark):
-    from roadlens.operators.joins import session_join
-
-    def t(hh, mm, ss):
-        return int(dt.datetime(2023, 6, 15, hh, mm, ss, tzinfo=dt.timezone.utc).timestamp())
-
-    left = spark.createDataFrame([("k", t(17, 23, 10), 1), ("k", t(17, 33, 10), 41), ("k", t(17, 39, 10), 42),
-                                  ("k", t(17, 48, 10), 43)], "car string, t long, left_pass_id long")
-    right = spark.createDataFrame([("k", t(17, 25, 20), 21), ("k", t(17, 29, 20), 22), ("k", t(17, 31, 10), 31),
-                                   ("k", t(17, 36, 20), 32), ("k", t(17, 42, 12), 33)],
-                                  "car string, t long, right_pass_id long")
+    left = spark.createDataFrame([("k", t, t) for t in (0, 400, 1000)], "car string, t long, left_pass_id long")
+    right = spark.createDataFrame([("k", t, t) for t in (200, 650)], "car string, t long, right_pass_id long")
     got = session_join(left, right, "car", "t", "left_pass_id", "right_pass_id", 300).collect()
-    assert len(got) == 15
-    assert {r.session_start for r in got} == {t(17, 23, 10)}
-    assert 43 not in {r.left_pass_id for r in got}
+    assert sorted((r.left_pass_id, r.right_pass_id) for r in got) == [(0, 200), (0, 650), (400, 200), (400, 650)]
+    assert {r.session_start for r in got} == {0}
 
 
 def test_cumulative_windows_grow_hourly(spark):
-    from roadlens.operators.windows import cumulative_windows
-    times = ["10:10:10", "10:10:30", "10:10:40", "10:11:03", "10:11:04", "10:12:04", "11:12:04", "11:12:04",
-             "12:12:04"]
-    rows = [(dt.datetime.fromisoformat(f"2023-07-17T{x}+00:00"), 15.0 if i == 1 else 20.0)
-            for i, x in enumerate(times)]
-    sales = spark.createDataFrame(rows, "ts timestamp, price double").withColumn("k", F.lit("u"))
-    got = sorted((r.window_end.hour if r.window_end.hour else 24, r.pass_count, r.value_sum)
-                 for r in cumulative_windows(sales, ["k"], F.col("ts"), "price", 3600, 86400).collect())
-    assert len(got) == 14
-    assert got[0] == (11, 6, 115.0) and got[1] == (12, 8, 155.0)
-    assert all(row[1:] == (9, 175.0) for row in got[2:])
+    day = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
+    rows = [(day + dt.timedelta(hours=h), v) for h, v in ((2.25, 3.0), (2.75, 4.0), (5, 10.0))]
+    df = spark.createDataFrame(rows, "ts timestamp, v double").withColumn("k", F.lit("u"))
+    got = cumulative_windows(df, ["k"], F.col("ts"), "v", 3600, 86400).collect()
+    assert sorted((r.window_end.hour or 24, r.pass_count, r.value_sum) for r in got) == [
+        (h, 2, 7.0) if h < 6 else (h, 3, 17.0) for h in range(3, 25)]
