@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.session import new_work_dir
-
 # The white space that separates words: space, tab, line feed, vertical tab,
 # form feed and carriage return. Everything else belongs to a word.
 SEPARATORS = " \t\n\x0b\f\r"
@@ -28,15 +26,3 @@ def words_of(text: Column) -> Column:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` below ``base_dir``, a Parquet file or folder."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to the shared checkpoint folder and read back.
-
-    Its consumers then share one computation, and a lost executor costs a
-    reread instead of the whole lineage.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import read_table, staged, words_of
-from roadlens.session import cut_lineage
+from roadlens.llm.common import read_table, words_of
+from roadlens.session import cut_lineage, staged
 
 # A source's shuffled order is summed in 2 ** 12 parts; only the part in which a budget ends is sorted.
 PART_BITS = 12

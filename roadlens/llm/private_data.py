@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import read_table, staged
+from roadlens.llm.common import read_table
 from roadlens.llm.identifiers import KINDS, find_identifiers
-from roadlens.session import cut_lineage
+from roadlens.session import cut_lineage, staged
 
 LEARNT = "other"
 LEAST_DIGITS = 6  # of a token that may be an identifier

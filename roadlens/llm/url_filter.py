@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import read_table, staged
-from roadlens.session import cut_lineage
+from roadlens.llm.common import read_table
+from roadlens.session import cut_lineage, staged
 
 ORDER = 5  # characters of context at most
 SMOOTHING = 2.0  # weight of the shorter context's estimate, in counts
