@@ -1,37 +1,44 @@
-"""Connected components of an undirected edge table by min-label propagation."""
+"""Connected components of an undirected edge table by contraction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import checkpoint_root
+from roadlens.session import cut_lineage
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` for every vertex of ``edges``; component = smallest vertex.
 
-    Each round sends every vertex's label to its neighbours and keeps the
-    smallest (a grouped min, so a vertex with many edges is combined map-side
-    first). Rounds repeat until no label changes; the number of rounds is the
-    graph's diameter at most. Each round's labels are checkpointed to the
-    session's checkpoint folder, which keeps the lineage short and survives
-    lost executors.
+    Each round every vertex joins the one with the least hash among itself and
+    its neighbours, and edges then run between the vertices that were joined.
+    A star is done after two rounds and a chain shrinks by a constant share a
+    round, so the rounds grow with the logarithm of the graph's size. The
+    choice is a grouped minimum, combined before the shuffle, so a vertex with
+    many edges is no burden. Every round is checkpointed to the session's
+    checkpoint folder, which survives lost executors.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-              .withColumnRenamed("a", "vertex").checkpoint())
-    while True:
-        sent = (both.join(labels, both["a"] == labels["vertex"])
-                .select(F.col("b").alias("vertex"), F.col("label").alias("offer")))
-        best = sent.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "vertex", "left")
-               .select("vertex", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels.select("vertex", F.col("label").alias("component"))
+    a, b = F.col(src), F.col(dst)
+    both = F.array(F.struct(a.alias("a"), b.alias("b")), F.struct(b.alias("a"), a.alias("b")))
+    left = cut_lineage(edges.select(F.inline(both)).distinct())
+    joined = []
+    while not left.isEmpty():
+        least = F.min_by("b", F.xxhash64("b"))
+        choice = cut_lineage(left.groupBy("a").agg(least.alias("to"))
+                             .select("a", F.when(F.xxhash64("to") < F.xxhash64("a"), F.col("to"))
+                                     .otherwise(F.col("a")).alias("to")))
+        joined.append(choice)
+        left = cut_lineage(left.join(choice.withColumnRenamed("to", "to_a"), "a")
+                           .join(choice.select(F.col("a").alias("b"), F.col("to").alias("to_b")), "b")
+                           .where(F.col("to_a") != F.col("to_b"))
+                           .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
+    if not joined:
+        return left.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    ends = joined.pop()
+    while joined:
+        later = ends.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        ends = joined.pop().join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to"))
+    ends = cut_lineage(ends)
+    names = cut_lineage(ends.groupBy("to").agg(F.min("a").alias("component")))
+    return ends.join(names, "to").select(F.col("a").alias("vertex"), "component")
