@@ -152,8 +152,9 @@ def congestion_and_top_stream(passes: DataFrame, windows_table: str, top_table:
                               once: bool = True) -> StreamingQuery:
     """One read of the pass stream feeding two sinks: the windows and their top 2.
 
-    Each micro-batch's changed windows are persisted once, written to the
-    window table, ranked and written to the top-N table, then released.
+    Each micro-batch's changed rows are written to the window table. Their
+    windows are then ranked anew over all their monitors, as that table has
+    them, and the ranks overwrite the earlier ones (``read_congestion_top``).
     """
     from roadlens.plans.traffic import slowest_monitors
 
@@ -163,13 +164,24 @@ def congestion_and_top_stream(passes: DataFrame, windows_table: str, top_table:
         batch.persist()
         try:
             sinks.write_batch(batch, windows_table, batch_id)
-            sinks.write_batch(slowest_monitors(batch), top_table, batch_id)
+            whole = (read_congestion_table(batch.sparkSession, windows_table)
+                     .join(batch.select("end_time").distinct(), "end_time", "left_semi"))
+            sinks.write_batch(slowest_monitors(whole), top_table, batch_id)
         finally:
             batch.unpersist()
 
     return _start(windows, checkpoint, both, once=once)
 
 
+def read_congestion_table(spark: SparkSession, table: str) -> DataFrame:
+    return sinks.read_latest(spark, table, ["start_time", "end_time", "monitor_id"])
+
+
+def read_congestion_top(spark: SparkSession, table: str) -> DataFrame:
+    """The current ranks. A window never loses a monitor, so each rank once given is only overwritten."""
+    return sinks.read_latest(spark, table, ["end_time", "rn"])
+
+
 # --- top-N per window, each window emitted once after it closes ------------
 
 def top_users_stream(actions: DataFrame, table: str, checkpoint: str, size: str = "30 seconds", n: int = 3,

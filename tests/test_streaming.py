@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.plans import custom, traffic
 from roadlens.sources import sinks
-from roadlens.sources.tables import read_table
+from roadlens.sources.tables import SCHEMAS, read_table
 from roadlens.streaming import jobs
 from tests.compare import duck
 
@@ -101,6 +101,43 @@ def test_stateful_alerts_equal_table_alerts(spark, tables_root):
     assert len(got ^ expected) <= 0.05 * max(1, len(expected))
 
 
+def test_keyed_process_gives_every_alert_of_the_table_job(spark, tables_root):
+    base = str(tables_root / "sf0.001")
+    columns = ["pass_id", "car", "violation", "create_time"]
+    got = custom.keyed_process_with_timers(spark, base).select(*columns)
+    expected = traffic.traffic_cloned_plates(spark, base).select(*columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_congestion_feed_ranks_whole_windows(spark):
+    """Made-up passes: a later batch changes one monitor of a window that has three."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = SCHEMAS["passes"]
+
+    def arrive(name, rows):
+        full = [tuple(row.get(f.name) for f in schema) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.parquet(f"{work}/src/passes-{name}.parquet")
+
+    def run():
+        jobs.run_available(jobs.congestion_and_top_stream(
+            jobs.read_table_stream(spark, f"{work}/src", "passes"), f"{work}/windows", f"{work}/top", f"{work}/ckpt"))
+
+    def ranks():
+        top = jobs.read_congestion_top(spark, f"{work}/top").where("end_time = 1200000")
+        return {(r.rn, r.monitor_id, r.avg_speed) for r in top.collect()}
+
+    arrive("1", [{"pass_id": i, "monitor_id": m, "speed": v, "action_time": 1000}
+                 for i, (m, v) in enumerate([("A", 10.0), ("B", 20.0), ("C", 90.0)])])
+    run()
+    assert ranks() == {(1, "A", 10.0), (2, "B", 20.0)}
+    arrive("2", [{"pass_id": 7, "monitor_id": "C", "speed": 90.0, "action_time": 1001}])
+    run()
+    assert ranks() == {(1, "A", 10.0), (2, "B", 20.0)}
+    arrive("3", [{"pass_id": 8, "monitor_id": "A", "speed": 70.0, "action_time": 1002}])
+    run()
+    assert ranks() == {(1, "B", 20.0), (2, "A", 40.0)}
+
+
 def test_area_lookup_refreshes_after_ttl(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up area table, replaced between two micro-batches.
