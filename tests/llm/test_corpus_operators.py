@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.llm import (
     licences,
@@ -88,6 +89,19 @@ def test_near_duplicate_groups_match_comparing_all_pairs(spark):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_longer_signatures_estimate_the_similarity_of_sets(spark):
+    hashes = np.random.default_rng(3).integers(-2**63, 2**63 - 1, 900).tolist()  # shingles are well-mixed numbers
+    rows = [(0, [1], hashes[:400]), (1, [1], hashes[50:450]), (2, [1], hashes[500:])]
+    sets = spark.createDataFrame(rows, "vertex long, buckets array<int>, shingles array<long>")
+    found = near_dedup._longer_signatures(sets)
+    pairs = found.alias("a").crossJoin(found.alias("b"))
+    estimate = near_dedup.sharp_similarity(F.col("a.more"), F.col("b.more"))
+    estimates = {(r[0], r[1]): r[2] for r in pairs.select("a.vertex", "b.vertex", estimate).collect()}
+    assert estimates[0, 0] == 1
+    assert estimates[0, 1] == pytest.approx(350 / 450, abs=0.06)
+    assert estimates[0, 2] == pytest.approx(0, abs=0.1)
+
+
 def test_dropping_near_duplicates_keeps_one_row_a_group(docs, no_docs):
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
