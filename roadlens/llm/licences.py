@@ -1,11 +1,13 @@
-"""Licence notices in texts: Dice coefficient of word bigrams between lines and templates.
+"""Licence notices in texts: Dice coefficient of word bigrams between runs of words and templates.
 
-Everything is one projection of built-in functions. A line is compared only
-with templates whose bigram count lets the coefficient reach the threshold.
+A notice may stand within a line or be wrapped over several. Everything is one
+projection of built-in functions. Runs are compared only where enough of a
+template's bigrams stand close together for the coefficient to reach the threshold.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,46 +46,87 @@ LEAST_DICE = 0.8
 NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 
-def template_bigrams(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+def _template(licence: str, notice: str, least_dice: float) -> tuple[Column, list[str]]:
+    """A template as a struct, and its bigrams."""
+    words = re.findall(r"[^\W_]+", notice.lower())
+    grams = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+    # Even if a run holds nothing else, it must share this many bigrams, and even if it
+    # holds all of the template, they must lie within this many places.
+    least = math.ceil(len(grams) * least_dice / (2 - least_dice) - 1e-9)
+    reach = math.floor((len(words) - 1) * (2 - least_dice) / least_dice + 1e-9)
+    return F.struct(F.lit(licence).alias("licence"), F.array(*[F.lit(g) for g in grams]).alias("grams"),
+                    F.lit(len(words)).alias("words"), F.lit(least).alias("least"), F.lit(reach).alias("reach")), grams
 
 
-def _line_bigrams(line: Column) -> Column:
-    words = F.array_remove(F.split(F.lower(line), NOT_WORDS, -1), "")
-    return let(words, lambda w: F.array_distinct(F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1)))))
+def _bigrams(words: Column) -> Column:
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                       lambda x, i: F.concat_ws(" ", x, F.get(words, i + 1)))
 
 
 def licence_notices(text: Column, templates=TEMPLATES, least_dice: float = LEAST_DICE) -> Column:
-    """An array of ``(line, licence, dice)``, one per line of ``text`` that resembles a template.
+    """An array of ``(line, licence, dice)``, one per notice in ``text``, in order.
 
-    Lines count from 0 and end at line feeds. Each goes to its most similar
-    template; of equally similar ones the licence that is last by name wins.
-    A null or empty text has none.
+    Compared are runs of as many words as the template has, wherever they
+    begin, and runs of whole lines. Of runs that overlap the most similar one
+    counts, then the longest, then the licence that is last by name. ``line`` is where
+    the notice begins; lines count from 0 and end at line feeds. A null or
+    empty text has none.
     """
-    prepared = [(name, template_bigrams(notice)) for name, notice in templates]
-    known = F.array(*[F.lit(b) for b in sorted({b for _, grams in prepared for b in grams})])
-
-    def best(grams: Column) -> Column:
-        n, scores = F.size(grams), []
-        for name, of_template in prepared:
-            m = len(of_template)
-            # Even if every bigram of the smaller side is shared, dice is 2 * min / (n + m).
-            possible = n.between(m * least_dice / (2 - least_dice), m * (2 - least_dice) / least_dice)
-            shared = F.size(F.array_intersect(grams, F.array(*[F.lit(b) for b in of_template])))
-            scores.append(F.when(possible, F.struct((2 * shared / (n + m)).alias("dice"), F.lit(name).alias("licence"))))
-        return F.greatest(*scores)
-
-    def compared(line: Column) -> Column:
-        return let(_line_bigrams(line), lambda grams: F.when(F.arrays_overlap(grams, known), best(grams)))
-
-    found = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda line, i: F.struct(
-        i.alias("line"), compared(line).alias("match")))
-    return F.transform(
-        F.filter(found, lambda x: x["match"]["dice"] >= least_dice),
-        lambda x: F.struct(x["line"].alias("line"), x["match"]["licence"].alias("licence"),
-                           F.round(x["match"]["dice"], 6).alias("dice")))
+    prepared = [_template(*t, least_dice) for t in templates]
+    known = sorted({g for _, grams in prepared for g in grams})
+
+    def similar(doc: Column, hits: Column, template: Column) -> Column:
+        """The runs of ``doc`` that resemble ``template``."""
+
+        def runs(own: Column, hit: Column, k: Column) -> Column:
+            begin = F.greatest(F.lit(0), F.least(hit["at"], F.size(doc["words"]) - template["words"]))
+            window = F.struct(begin.alias("begin"), F.least(begin + template["words"], F.size(doc["words"])).alias("end"))
+            line = F.get(doc["line"], hit["at"])
+            line_begin = (F.array_position(doc["line"], line) - 1).cast("int")
+            last_lines = F.array_distinct(F.transform(
+                F.filter(F.slice(own, k + template["least"], template["reach"]),
+                         lambda h: h["at"] - hit["at"] < template["reach"]),
+                lambda h: F.get(doc["line"], h["at"] + 1)))
+            whole_lines = F.transform(last_lines, lambda last: F.struct(line_begin.alias("begin"), (
+                F.array_position(doc["line"], last) - 1 + F.size(F.get(doc["lines"], last))).cast("int").alias("end")))
+            return F.concat(F.array(window), whole_lines)
+
+        def scored(run: Column) -> Column:
+            words = F.slice(doc["words"], run["begin"] + 1, run["end"] - run["begin"])
+            dice = let(let(words, lambda w: F.array_distinct(_bigrams(w))), lambda grams: F.size(
+                F.array_intersect(grams, template["grams"])) * 2 / (F.size(grams) + F.size(template["grams"])))
+            return F.struct(dice.alias("dice"), (run["end"] - run["begin"]).alias("length"),
+                            template["licence"].alias("licence"), (-run["begin"]).alias("before"))
+
+        def of_hits(own: Column) -> Column:
+            found = F.transform(own, lambda hit, k: F.when(
+                F.get(own, k + template["least"] - 1)["at"] - hit["at"] < template["reach"], runs(own, hit, k)))
+            distinct = F.array_distinct(F.flatten(F.filter(found, lambda r: r.isNotNull())))
+            return F.filter(F.transform(distinct, scored), lambda m: m["dice"] >= least_dice)
+
+        return let(F.filter(hits, lambda h: F.array_contains(template["grams"], h["gram"])), of_hits)
+
+    def apart(matches: Column) -> Column:
+        """The best of the runs that overlap."""
+        none = F.array().cast("array<struct<dice:double,length:int,licence:string,before:int>>")
+        return F.aggregate(F.sort_array(matches, asc=False), none, lambda kept, m: F.when(
+            F.exists(kept, lambda k: (-k["before"] < m["length"] - m["before"]) & (-m["before"] < k["length"] - k["before"])),
+            kept).otherwise(F.concat(kept, F.array(m))))
+
+    def notices(doc: Column) -> Column:
+        hits = F.filter(F.transform(_bigrams(doc["words"]), lambda gram, at: F.struct(at.alias("at"), gram.alias("gram"))),
+                        lambda h: h["gram"].isin(known))
+        matches = let(hits, lambda h: F.flatten(F.transform(
+            F.array(*[t for t, _ in prepared]), lambda template: similar(doc, h, template))))
+        return F.array_sort(F.transform(apart(matches), lambda m: F.struct(
+            F.get(doc["line"], -m["before"]).alias("line"), (-m["before"]).alias("begin"), m["licence"].alias("licence"),
+            F.round(m["dice"], 6).alias("dice"))))
+
+    lines = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n", -1),
+                        lambda line: F.array_remove(F.split(line, NOT_WORDS, -1), ""))
+    doc = let(lines, lambda x: F.struct(x.alias("lines"), F.flatten(x).alias("words"), F.flatten(
+        F.transform(x, lambda words, i: F.array_repeat(i, F.size(words)))).alias("line")))
+    return F.transform(let(doc, notices), lambda n: F.struct(n["line"], n["licence"], n["dice"]))
 
 
 def licence_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -216,6 +217,17 @@ def test_licence_lines_match_by_bigram_dice(spark):
     assert found == [[], [(0, "MIT")], [], [], [(2, "Apache-2.0")]]
 
 
+def test_licence_notices_are_found_within_lines_and_across_them(spark):
+    grant = next(notice for name, notice in licences.TEMPLATES if name == "MIT" and len(notice) > 200)
+    wrapped = textwrap.fill(grant, 80)
+    texts = ["This project is released under the MIT License.", f"Copyright A. Body\n\n{wrapped}\n\nThe end of it.",
+             "\n".join(wrapped.split("\n")[:-1]), "Released under the MIT\nLicense. Licensed under CC BY 4.0. More text",
+             "Released under the MIT\nand more text"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [[(n.line, n.licence) for n in r.n] for r in df.select(licences.licence_notices(df.text).alias("n")).collect()]
+    assert found == [[(0, "MIT")], [(2, "MIT")], [(0, "MIT")], [(0, "MIT"), (1, "CC-BY-4.0")], [(0, "MIT")]]
+
+
 def test_neighbours_reach_nine_tenths_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))
