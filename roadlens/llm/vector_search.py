@@ -1,10 +1,11 @@
 """Nearest neighbours by cosine through a permutation index.
 
 A vector is represented by the order of its nearest pivots. Blocks of vectors
-keep inverted files: for every pivot the vectors that hold it and at which
-place. A query adds up the footrule distance (how far each of its pivots has
-moved) over the files of its own pivots, and the best of a block are ranked
-again by their exact cosine.
+keep for every pivot a list of its places in their orders. A query adds up the
+footrule distance (how far each of its pivots has moved) over the lists of its
+own pivots, and the best of a block are ranked
+again by their exact cosine. Equal vectors are indexed once, with the smallest
+of their ids, so that copies do not crowd out other vectors.
 """
 
 from __future__ import annotations
@@ -28,38 +29,42 @@ NEIGHBOURS = 5
 
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
-    """``(id, v)`` in double precision, without vectors that have no direction; one row per id."""
+    """``(id, v)`` in double precision, without vectors that have no direction."""
     v = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     some = F.exists("v", lambda x: x != 0)
     return df.select(F.col(key).alias("id"), v.alias("v")).where(F.col("id").isNotNull() & finite & some)
 
 
+def _distinct(items: DataFrame, most: int) -> DataFrame:
+    """``(id, ids, v)``: every distinct vector once, with its ``most`` smallest ids and the smallest of them."""
+    same = Window.partitionBy("h", "v").orderBy("id")
+    first = (items.dropDuplicates(["id"]).withColumn("h", F.xxhash64("v"))
+             .withColumn("n", F.row_number().over(same)).where(F.col("n") <= most))
+    return (first.groupBy("h", "v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+            .select(F.col("ids")[0].alias("id"), "ids", "v"))
+
+
 class PermutationIndex:
-    """The inverted files of one block of unit vectors."""
+    """The places of every pivot in the orders of one block of unit vectors."""
 
     def __init__(self, pivots: np.ndarray, vectors: np.ndarray, places: int):
         self.pivots, self.vectors, self.places = pivots, vectors, min(places, len(pivots))
         order = self.order(vectors)
-        flat = order.ravel()
-        by_pivot = np.argsort(flat, kind="stable")
-        self.members, self.at = np.divmod(by_pivot, self.places)
-        self.begins = np.searchsorted(flat[by_pivot], np.arange(len(pivots) + 1))
+        # A pivot that a vector lacks counts as standing behind its last place.
+        self.at = np.full((len(pivots), len(vectors)), self.places, np.int32)
+        self.at[order, np.arange(len(vectors))[:, None]] = np.arange(self.places)
 
     def order(self, vectors: np.ndarray) -> np.ndarray:
         return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, :self.places]
 
     def nearest(self, queries: np.ndarray, reranked: int) -> Iterator[np.ndarray]:
-        """For each query the vectors of least footrule distance."""
-        n, places = len(self.vectors), self.places
+        """For each query the ``reranked`` vectors of least footrule distance, and all that tie with the last of them."""
+        n, standing = len(self.vectors), np.arange(self.places, dtype=np.int32)[:, None]
         for own in self.order(queries):
-            # A pivot that a vector lacks counts as standing behind its last place.
-            distance = np.full(n, sum(places - i for i in range(places)), np.int64)
-            for i, pivot in enumerate(own):
-                files = slice(self.begins[pivot], self.begins[pivot + 1])
-                distance[self.members[files]] += np.abs(self.at[files] - i) - (places - i)
+            distance = np.abs(self.at[own] - standing).sum(axis=0)
             if n > reranked:
-                yield np.argpartition(distance, reranked)[:reranked]
+                yield np.flatnonzero(distance <= np.partition(distance, reranked - 1)[reranked - 1])
             else:
                 yield np.arange(n)
 
@@ -73,7 +78,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
     non-finite numbers take no part, neither do vectors of another length than
     the query's. Of repeated ids the first row met counts.
     """
-    items = staged(_usable(vectors, key, vector), "vectors")
+    # One id more than asked for, as the query's own may be among them.
+    items = staged(_distinct(_usable(vectors, key, vector), k + 1), "vectors")
     asked = staged(_usable(queries, key, vector), "queries")
     counts = items.agg(F.count("*").alias("n")).crossJoin(asked.agg(F.count("*").alias("q"))).first()
     item_blocks, query_blocks = -(-counts["n"] // BLOCK_VECTORS), -(-counts["q"] // BLOCK_QUERIES)
@@ -89,23 +95,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
     def search(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         for size in sorted(set(map(len, right["v"]))):
-            ours = left[left["v"].map(len) == size].drop_duplicates("id")
+            ours = left[left["v"].map(len) == size]
             theirs = right[right["v"].map(len) == size].drop_duplicates("id")
             if ours.empty:
                 continue
             v, q = np.stack(ours["v"]), np.stack(theirs["v"])
-            ids, unit = ours["id"].to_numpy(), _unit(v)
+            ids, copies, unit = ours["id"].to_numpy(), ours["ids"].to_numpy(), _unit(v)
             near = np.array([p for p in pivots if len(p) == size])
             index = PermutationIndex(_unit(near if len(near) else v[:PIVOTS]), unit, PLACES)
             for query_id, x, some in zip(theirs["id"], _unit(q), index.nearest(_unit(q), RERANKED), strict=True):
-                some = some[ids[some] != query_id]
                 scores = unit[some] @ x
-                best = np.lexsort((ids[some], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[some][best], "score": scores[best]}))
+                best = np.lexsort((ids[some], -scores))[:k + 1]
+                near_ids = np.concatenate(copies[some[best]])
+                near_scores = np.repeat(scores[best], [len(c) for c in copies[some[best]]])
+                other = near_ids != query_id
+                near_ids, near_scores = near_ids[other], near_scores[other]
+                best = np.lexsort((near_ids, -near_scores))[:k]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near_ids[best], "score": near_scores[best]}))
         columns = {"query_id": "int64", "vec_id": "int64", "score": "float64"}
         return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype=t) for c, t in columns.items()})
 
-    left = items.select(block("id", item_blocks).alias("b"), every(query_blocks).alias("c"), "id", "v")
+    left = items.select(block("id", item_blocks).alias("b"), every(query_blocks).alias("c"), "id", "ids", "v")
     right = asked.select(every(item_blocks).alias("b"), block("id", query_blocks).alias("c"), "id", "v")
     found = (left.groupBy("b", "c").cogroup(right.groupBy("b", "c"))
              .applyInPandas(search, "query_id long, vec_id long, score double"))

@@ -245,6 +245,17 @@ def test_neighbours_reach_nine_tenths_recall(spark):
     assert len(found) == 5 * 30 and hits >= 0.9 * len(found)
 
 
+def test_copies_of_a_vector_give_their_smallest_ids_and_leave_room_for_others(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(900, 16))
+    vectors[::3] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    beside = spark.createDataFrame([(5000, (vectors[0] + 0.01).tolist())], df.schema)
+    found = vector_search.nearest_neighbours(df, df.where("vec_id in (0, 6, 897)").union(beside)).collect()
+    ids = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (0, 6, 897, 5000)}
+    assert ids == {0: [3, 6, 9, 12, 15], 6: [0, 3, 9, 12, 15], 897: [0, 3, 6, 9, 12], 5000: [0, 3, 6, 9, 12]}
+
+
 def test_url_rules_win_by_length_and_the_model_learns_the_rest(spark):
     urls = ["https://a.example.org/es/1", "http://A.Example.ORG/en/2?q", "http://x.com/de/1#t", "http://notcom/fr/", None, "no url"]
     urls += [f"http://h{i}.com/fr/good{i}" for i in range(60)] + [f"http://h{i}.com/de/evil{i}" for i in range(60)]
