@@ -76,7 +76,7 @@ def _scan(df: DataFrame, key: str, text: str) -> DataFrame:
                 found = find_identifiers(value) if "@" in value or has_digit.search(value) else []
                 spans.append([{"start": s, "kind": k, "end": e} for s, k, e in found])
                 places.append([dict(zip(("start", "end", "instance", "known", "left", "right"), p, strict=True))
-                               for p in (_places(value, found) if has_digit.search(value) else [])])
+                               for p in (_places(value, found) if found or has_digit.search(value) else [])])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1),
                 pa.array(spans, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")]))),

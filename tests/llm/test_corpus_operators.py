@@ -169,6 +169,14 @@ def test_contexts_reveal_identifiers_of_unknown_form(spark):
     assert clean[31] == texts[31]
 
 
+def test_contexts_are_learnt_from_texts_without_digits_too(spark):
+    texts = [f"write to {a}{b}@firm.example today" for a in "abcde" for b in "fgh"] + ["write to QX-778812-Z today"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in private_data.redacted(df).collect()}
+    assert clean[0] == "write to <email> today"
+    assert clean[15] == "write to <other> today"
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     assert private_data.redacted(docs).columns == docs.columns
     assert private_data.redacted(docs).count() == docs.count()
