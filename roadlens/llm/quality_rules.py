@@ -18,6 +18,7 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 
 # Frequent function words of English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a and are as be by for from in is it of on that the this to was with "
     "das dem den der des die ein eine ist nicht und von zu auf mit "
@@ -107,14 +108,29 @@ def text_metrics(text: Column) -> Column:
     return let(text, measure)
 
 
-def passes(metrics: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
-    """The rule table as one boolean expression over ``text_metrics``."""
+def has_stop_words(df: DataFrame, lang: str = "lang") -> Column:
+    """Whether the stop words cover a row's language, given as a code such as ``en`` or ``en-GB``.
+
+    They do not where the language is null; without a column ``lang`` they are taken to.
+    """
+    if lang not in df.columns:
+        return F.lit(True)
+    code = F.split(F.lower(F.col(lang)), "[-_]")[0]
+    return F.coalesce(code.isin(*STOP_WORD_LANGUAGES), F.lit(False))
+
+
+def passes(metrics: Column, stop_words: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
+    """The rule table as one boolean expression over ``text_metrics``.
+
+    Where ``stop_words`` is false, every text passes the rules on stop words.
+    """
     verdict = F.lit(True)
     for rule in rules:
+        exempt = ~stop_words if rule.metric == "stop_word_ratio" else F.lit(False)
         if rule.low is not None:
-            verdict = verdict & (metrics[rule.metric] >= rule.low)
+            verdict = verdict & (exempt | (metrics[rule.metric] >= rule.low))
         if rule.high is not None:
-            verdict = verdict & (metrics[rule.metric] <= rule.high)
+            verdict = verdict & (exempt | (metrics[rule.metric] <= rule.high))
     return verdict
 
 
@@ -129,13 +145,13 @@ def with_quality(df: DataFrame, text: str = "text", into: str = "quality",
     judged = let(text_metrics(F.col(text)), lambda m: F.struct(
         m.alias("metrics"),
         ((m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])).alias("base_failed"),
-        passes(m, rules).alias("passed")))
+        passes(m, has_stop_words(df), rules).alias("passed")))
     return df.withColumn(into, judged)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics and verdict for every document, one row each."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
     q = F.col("quality")
     return with_quality(docs).select(
         "doc_id",
@@ -151,5 +167,5 @@ def drop_low_quality(docs: DataFrame, text: str = "text",
                      rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """The documents that pass, with their own columns."""
     verdict = let(text_metrics(F.col(text)), lambda m:
-                  (m["n_words"] >= 10) & (100 * m["n_repeat_words"] <= 20 * m["n_words"]) & passes(m, rules))
+                  (m["n_words"] >= 10) & (100 * m["n_repeat_words"] <= 20 * m["n_words"]) & passes(m, has_stop_words(docs), rules))
     return docs.where(verdict)

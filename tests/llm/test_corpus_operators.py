@@ -64,6 +64,13 @@ def test_quality_metrics_match_counting_by_hand(docs):
         assert row.quality.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_stop_words_are_asked_only_of_languages_that_have_a_list(spark):
+    text = " ".join(f"слово{i}" for i in range(80))
+    df = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, "de-AT"), (4, text, None)],
+                               "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality_rules.drop_low_quality(df).collect()) == [1, 4]
+
+
 def shingle_set(text):
     words = split_words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
