@@ -8,56 +8,73 @@ other terms add depends on nothing but how many of them there are.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import read_table
+from roadlens.llm.tokens import in_slices
 from roadlens.session import staged
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")  # runs of letters A-Z, a-z and everything beyond ASCII
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+# Terms are runs of letters A to Z, in lower case, and of everything beyond ASCII; the rest of ASCII separates them.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SHARES = 1_000_000_000  # shares are billionths
-HELD_COUNTS = 300_000  # of a task, before they are handed on
+CHARS_AT_ONCE = 6_000_000
+
+
+def _slice_counts(texts: list[str], langs: pa.Array, copies: pa.Array) -> pa.RecordBatch:
+    """Term counts by language and source over some distinct texts, each with its sources and numbers of rows."""
+    split = [text.encode().translate(LETTERS).split() for text in texts]
+    terms = pa.array([term for words in split for term in words], pa.binary()).dictionary_encode()
+    size = max(len(terms.dictionary), 1)
+    text_of = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+    found, n = np.unique(text_of * size + terms.indices.to_numpy(), return_counts=True)
+    text, term = np.divmod(found, size)
+
+    each = copies.flatten()
+    held = pc.list_value_length(copies).to_numpy()
+    sources = each.field("source").dictionary_encode()
+    lang_of = pc.take(langs, pa.array(np.repeat(np.arange(len(texts)), held))).dictionary_encode()
+    group = lang_of.indices.to_numpy() * len(sources.dictionary) + sources.indices.to_numpy()
+    # Every term of a text once for each of the text's sources.
+    again = held[text]
+    row = np.repeat(np.arange(len(text)), again)
+    copy = np.repeat((np.cumsum(held) - held)[text] - (np.cumsum(again) - again), again) + np.arange(len(row))
+    times = each.field("count").to_numpy()[copy]
+    key = group[copy] * size + term[row]
+    order = np.argsort(key, kind="stable")
+    key, starts = np.unique(key[order], return_index=True)
+    sums = [np.add.reduceat(x[order], starts) if len(x) else x for x in (n[row] * times, times)]
+    group, term = np.divmod(key, size)
+    lang, source = np.divmod(group, max(len(sources.dictionary), 1))
+    return pa.RecordBatch.from_arrays(
+        [lang_of.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)),
+         terms.dictionary.take(pa.array(term)).cast(pa.string()), *[pa.array(x, pa.int64()) for x in sums]],
+        ["lang", "source", "term", "n", "documents"])
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``(lang, source, term, n, documents)``: occurrences of a term and documents with it.
 
     A text that many rows share counts with its number of rows. Rows of one
-    term can be several, as tasks hand on what they hold in portions.
+    term can be several, as tasks hand on what some texts gave.
     """
     copies = docs.groupBy("lang", "text", "source").count()
     texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "count")).alias("copies"))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["lang", "source", "term", "n", "documents"]
-        occurrences, documents = Counter(), Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, some in in_slices(batch["text"].to_pylist(), CHARS_AT_ONCE):
+                part = batch.slice(start, len(some))
+                yield _slice_counts(some, part["lang"], part["copies"])
 
-        def held() -> pd.DataFrame:
-            rows = [(*key, n, documents[key]) for key, n in occurrences.items()]
-            occurrences.clear(), documents.clear()
-            return pd.DataFrame(rows, columns=names)
-
-        for frame in frames:
-            for lang, text, sources in frame.itertuples(index=False, name=None):
-                terms = Counter(TERM.findall(text.translate(LOWER)))
-                for copy in sources:
-                    source, times = copy["source"], copy["count"]
-                    for term, n in terms.items():
-                        occurrences[lang, source, term] += n * times
-                        documents[lang, source, term] += times
-                    if len(occurrences) > HELD_COUNTS:
-                        yield held()
-        yield held()
-
-    return texts.mapInPandas(count, "lang string, source string, term string, n long, documents long")
+    return texts.mapInArrow(count, "lang string, source string, term string, n long, documents long")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -71,7 +88,7 @@ def _gap(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div {q}")
 
 
-def _pair_values(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _pair_values(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """``(lang, source, item, value)`` for all ordered pairs of a language's sources.
 
     Were no term known to either source, the sum over all terms would be
@@ -85,14 +102,13 @@ def _pair_values(entries: DataFrame, groups: DataFrame) -> DataFrame:
     whole = F.col("terms").cast("decimal(38,0)")
     base = pairs.select("lang", "a", "b", (whole * _gap("a0", "b0")).cast("decimal(38,0)").alias("value"))
 
-    shares = entries.groupBy("lang", "source", "p").count()
+    shares = shared.select("lang", F.inline("sources")).groupBy("lang", "source", "p").count()
     mine = pairs.join(shares.withColumnRenamed("source", "a"), ["lang", "a"]).select(
         "lang", "a", "b", ((_gap("p", "b0") - _gap("a0", "b0")).cast("decimal(20,0)") * F.col("count")).alias("value"))
     theirs = pairs.join(shares.withColumnRenamed("source", "b"), ["lang", "b"]).select(
         "lang", "a", "b", ((_gap("a0", "p") - _gap("a0", "b0")).cast("decimal(20,0)") * F.col("count")).alias("value"))
 
-    sources = F.sort_array(F.collect_list(F.struct("source", "p", "rest"))).alias("sources")
-    rows = entries.groupBy("lang", "term").agg(sources).where(F.size("sources") > 1).groupBy("lang", "sources").count()
+    rows = shared.where(F.size("sources") > 1).groupBy("lang", "sources").count()
     met = (rows.select("lang", "count", "sources", F.explode("sources").alias("x"))
            .select("lang", "count", "x", F.explode("sources").alias("y")).where("x.source != y.source")
            .select("lang", F.col("x.source").alias("a"), F.col("y.source").alias("b"), "count",
@@ -136,12 +152,18 @@ def source_divergence(df: DataFrame, text: str = "text", language: str = "lang",
         .fillna(0, ["terms", "lang_total", "source_total"])
         .withColumn("rest", _share(F.lit(0).cast("long"), F.col("source_total"), F.col("terms"))), "sources")
 
-    entries = each.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "rest", _share(F.col("n"), F.col("source_total"), F.col("terms")).alias("p"),
-        _share(F.col("total"), F.col("lang_total"), F.col("terms")).alias("q"))
-    pairs = _pair_values(entries, groups).select(
+    known = groups.groupBy("lang").agg(
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("source_total", "rest")))).alias("known"),
+        F.max("terms").alias("terms"), F.max("lang_total").alias("lang_total"))
+    shared = staged(kept.join(known, "lang").select(
+        "lang", "term", _share(F.col("total"), F.col("lang_total"), F.col("terms")).alias("q"),
+        F.sort_array(F.transform("s", lambda x: F.struct(
+            x["source"].alias("source"), _share(x["n"], F.col("known")[x["source"]]["source_total"], F.col("terms")).alias("p"),
+            F.col("known")[x["source"]]["rest"].alias("rest")))).alias("sources")), "shares")
+
+    pairs = _pair_values(shared, groups).select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.col("value").cast("long").alias("value"))
-    terms = entries.where("p > q").select(
+    terms = shared.select("lang", "term", "q", F.inline("sources")).where("p > q").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _gap("p", "q").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
     ranked = [part.withColumn("rank", F.row_number().over(order)) for part in (pairs, terms)]

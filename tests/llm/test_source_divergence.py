@@ -40,7 +40,7 @@ def plain_divergence(rows: list[tuple], top: int = 200) -> set[tuple]:
 
 
 def test_divergence_equals_summing_over_all_terms(spark, monkeypatch):
-    monkeypatch.setattr(source_divergence, "HELD_COUNTS", 50)
+    monkeypatch.setattr(source_divergence, "CHARS_AT_ONCE", 500)
     rng = np.random.default_rng(8)
     words = [f"{a}{b}" for a in ("Ka", "lo", "MI", "é", "щ", "x1", "don't") for b in ("na", "Tu", "ß", "漢", "re")]
     rows = []
