@@ -1,10 +1,11 @@
 """Log-probabilities of texts by context mixing, next to those of single words.
 
-For every byte, several predictors each know how often the bytes that
-followed the same last 1, 2, 3 or 5 bytes took each turn at its eight bits.
+Texts are spelt with 32 signs: common characters take one, any other byte
+takes three. For every sign, several predictors each know how often the signs
+that followed the same last 1, 2 or 4 signs took each turn at its five bits.
 What they say is added up with weights: a gate sets how much each counts by
 the number of predictors that know the context, and within a text the weights
-of every bit are corrected after each byte. The counts come from all training
+of every bit are corrected after each sign. The counts come from all training
 texts.
 
 The counts never travel as a whole. Texts are handled in blocks; each block
@@ -28,21 +29,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import read_table
-from roadlens.llm.shingles import _mix
 from roadlens.llm.tokens import in_slices
 from roadlens.session import staged
 
-BLOCK_CHARS = 4_000_000
-ORDERS = (1, 2, 3, 5)  # bytes of context of each predictor
+BLOCK_CHARS = 8_000_000
+COMMON = b" abcdefghijklmnopqrstuvwxyz\n,."  # signs 0 to 29
+SIGN_BITS = 5
+ORDERS = (1, 2, 4)  # signs of context of each predictor
+WIDTH = max(ORDERS)
 END = b"\xff"  # closes every text; no UTF-8 text holds this byte
-END_TOKEN = ""  # closes every text in words; no word is empty
-SEGMENT_BYTES = 4096  # of a text, before the weights start anew
+END_TOKEN = b""  # closes every text in words; no word is empty
+SEGMENT_SIGNS = 4096  # of a text, before the weights start anew
 STEPS = 16  # of the stored log-odds, to one
 LEAST_ODDS = -9.0  # of what happened, after mixing
 UNSEEN = 0.3  # added to both turns at a bit
 RATE = 0.02
 # The gate: what each predictor counts when only so many of them, none to all, know the context.
-GATE = ((0, 0, 0, 0), (1, 0, 0, 0), (0.3, 0.7, 0, 0), (0.1, 0.3, 0.6, 0), (0.05, 0.15, 0.3, 0.6))
+GATE = ((0, 0, 0), (1, 0, 0), (0.3, 0.7, 0), (0.1, 0.3, 0.7))
 
 
 def words(text: bytes) -> list[bytes]:
@@ -50,28 +53,52 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-class ByteContexts:
-    """The distinct contexts, each with the byte that follows, of some texts."""
+def spelt(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The signs of all texts, each after ``WIDTH`` spaces and with its end, and the number of signs of each text.
 
-    WIDTH = max(ORDERS)
+    A byte that is not common becomes sign 30, or 31 beyond ASCII, and one
+    sign for each half of the byte.
+    """
+    raw = np.frombuffer(b"".join(chain.from_iterable((b" " * WIDTH, t.lower(), END) for t in texts)), np.uint8)
+    first = 30 + (np.arange(256) > 127).astype(np.uint8)
+    first[list(COMMON)] = np.arange(len(COMMON))
+    signs, takes = first[raw], np.where(first >= 30, 3, 1)[raw]
+    at = np.cumsum(takes) - takes
+    out = np.empty(int(takes.sum()), np.uint8)
+    out[at] = signs
+    rare = np.flatnonzero(takes == 3)
+    out[at[rare] + 1], out[at[rare] + 2] = raw[rare] >> 4, raw[rare] & 15
+    starts = np.cumsum([0, *(len(t) + len(END) + WIDTH for t in texts)])[:-1]
+    return out, np.diff(at[starts], append=len(out)) - WIDTH if len(texts) else np.empty(0, np.int64)
+
+
+class Contexts:
+    """The distinct last signs, each with the sign that follows, of some texts.
+
+    ``WIDTH`` + 1 signs make a number below 2^25, so a table with a place for
+    each stands in for sorting.
+    """
 
     def __init__(self, texts: list[bytes]) -> None:
-        pad = bytes(self.WIDTH)
-        raw = np.frombuffer(b"".join(chain.from_iterable((pad, t.lower(), END) for t in texts)), np.uint8)
-        self.sizes = np.array([len(t) + len(END) for t in texts], np.int64)
-        starts = np.cumsum(self.sizes + self.WIDTH) - self.sizes - self.WIDTH
-        inside = np.ones(len(raw), bool)
-        inside[(starts[:, None] + np.arange(self.WIDTH)).ravel()] = False
-        last = raw.astype(np.uint64)
-        for back in range(1, self.WIDTH + 1):
-            last[back:] |= raw[:-back].astype(np.uint64) << np.uint64(8 * back)
-        self.distinct, self.at = np.unique(last[inside], return_inverse=True)
+        signs, self.sizes = spelt(texts)
+        last = signs.astype(np.uint32)
+        for back in range(1, WIDTH + 1):
+            last[back:] |= signs[:-back].astype(np.uint32) << np.uint32(SIGN_BITS * back)
+        starts = np.cumsum(self.sizes + WIDTH) - self.sizes - WIDTH
+        inside = np.ones(len(signs), bool)
+        inside[(starts[:, None] + np.arange(WIDTH)).ravel()] = False
+        last = last[inside]
+        there = np.zeros(1 << (SIGN_BITS * (WIDTH + 1)), bool)
+        there[last] = True
+        self.distinct = np.flatnonzero(there)
+        places = np.empty(len(there), np.int32)
+        places[self.distinct] = np.arange(len(self.distinct), dtype=np.int32)
+        self.at = places[last]
 
     def grams(self, order: int) -> np.ndarray:
-        """For each distinct one its hashed last ``order`` bytes, with the byte itself in the low eight bits."""
-        context = (self.distinct >> np.uint64(8)) & np.uint64((1 << (8 * order)) - 1)
-        hashed = _mix(context + np.uint64(order << 56))
-        return ((hashed << np.uint64(8)) | (self.distinct & np.uint64(255))).view(np.int64)
+        """For each distinct one the number of its last ``order`` signs with the sign itself in the low bits."""
+        size = SIGN_BITS * (order + 1)
+        return (order << 32) + (self.distinct & ((1 << size) - 1))
 
     def counts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All grams of all orders, and how often each occurs in the chosen texts."""
@@ -84,20 +111,23 @@ class ByteContexts:
 
 
 def bit_odds(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each gram the log-odds of the turns that its byte takes at the eight bits, one byte each.
+    """For each gram the log-odds of the turns that its sign takes at the bits, packed into a number with a byte each.
 
-    ``grams`` are sorted and whole: a context has all of its bytes here. A
+    ``grams`` are sorted and whole: a context has all of its signs here. A
     context without counts gives 0 at every bit.
     """
     def below(bits: int) -> np.ndarray:
-        starts = np.flatnonzero(np.diff(grams >> (8 - bits), prepend=~grams[:1] >> (8 - bits)))
+        node = grams >> (SIGN_BITS - bits)
+        starts = np.flatnonzero(np.diff(node, prepend=-1))
         return np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(grams)))
 
-    if not len(grams):
-        return np.empty(0, np.int64)
-    totals = [below(bits) for bits in range(9)]
-    odds = np.stack([np.log((taken + UNSEEN) / (total - taken + UNSEEN)) for total, taken in zip(totals, totals[1:])], 1)
-    return np.clip(np.rint(odds * STEPS), -127, 127).astype(np.int8).view(np.int64).ravel()
+    packed = np.zeros((len(grams), 8), np.int8)
+    if len(grams):
+        totals = [below(bits) for bits in range(SIGN_BITS + 1)]
+        for bit, (total, taken) in enumerate(zip(totals, totals[1:])):
+            odds = np.log((taken + UNSEEN) / (total - taken + UNSEEN))
+            packed[:, bit] = np.clip(np.rint(odds * STEPS), -127, 127)
+    return packed.view(np.int64).ravel()
 
 
 def gated(odds: np.ndarray) -> np.ndarray:
@@ -106,18 +136,18 @@ def gated(odds: np.ndarray) -> np.ndarray:
     return odds * (np.array(GATE, np.float32) / STEPS)[known][:, :, None]
 
 
-def mixed_bits(contexts: ByteContexts, odds: np.ndarray) -> np.ndarray:
+def mixed_bits(contexts: Contexts, odds: np.ndarray) -> np.ndarray:
     """Bits that each text takes, by the ``gated`` log-odds of its contexts.
 
-    A segment's weights start at one. After each byte every bit's weights
+    A segment's weights start at one. After each sign every bit's weights
     move along the gradient of what the bit took.
     """
     ends = np.cumsum(contexts.sizes)
-    segments = -(-contexts.sizes // SEGMENT_BYTES)
+    segments = -(-contexts.sizes // SEGMENT_SIGNS)
     text = np.repeat(np.arange(len(ends)), segments)
     piece = np.arange(len(text)) - np.repeat(np.cumsum(segments) - segments, segments)
-    start = (ends - contexts.sizes)[text] + piece * SEGMENT_BYTES
-    size = np.minimum(ends[text] - start, SEGMENT_BYTES)
+    start = (ends - contexts.sizes)[text] + piece * SEGMENT_SIGNS
+    size = np.minimum(ends[text] - start, SEGMENT_SIGNS)
     order = np.argsort(-size, kind="stable")  # segments advance side by side, the longest first
     start, size = start[order], size[order]
     weights = np.ones((len(start), *odds.shape[1:]), np.float32)
@@ -143,11 +173,11 @@ def _gathered(rows: DataFrame) -> DataFrame:
             for start, some in in_slices(batch["text"].to_pylist(), BLOCK_CHARS):
                 part, texts = batch.slice(start, len(some)), [t.encode() for t in some]
                 learnt = ~part["held_out"].to_numpy(zero_copy_only=False)
-                tokens = Counter({END_TOKEN.encode(): int(learnt.sum())})
+                tokens = Counter({END_TOKEN: int(learnt.sum())})
                 for text, use in zip(texts, learnt):
                     found = words(text)
                     tokens.update(found if use else dict.fromkeys(found, 0))
-                grams, seen = ByteContexts(texts).counts(learnt)
+                grams, seen = Contexts(texts).counts(learnt)
                 yield _rows("text", block, id=part["id"], held_out=part["held_out"], text=part["text"])
                 yield _rows("word", block, word=pa.array(tokens.keys(), pa.binary()).cast(pa.string()),
                             n=pa.array(tokens.values(), pa.int64()))
@@ -176,12 +206,12 @@ def _odds_of(grams: DataFrame) -> DataFrame:
             else:
                 held = np.concatenate([held, np.stack([batch[0].to_numpy(), batch[1].to_numpy()])], axis=1)
                 # The last context can go on in the next batch.
-                cut = np.searchsorted(held[0] >> 8, held[0, -1] >> 8) if held.size else 0
+                cut = np.searchsorted(held[0] >> SIGN_BITS, held[0, -1] >> SIGN_BITS) if held.size else 0
                 ready, held = held[:, :cut], held[:, cut:]
             yield pa.RecordBatch.from_arrays([pa.array(ready[0]), pa.array(bit_odds(*ready))], ["gram", "odds"])
 
     totals = grams.groupBy("gram").agg(F.sum("n").alias("n"))
-    by_context = totals.repartition(F.shiftright("gram", 8)).sortWithinPartitions("gram")
+    by_context = totals.repartition(F.shiftright("gram", SIGN_BITS)).sortWithinPartitions("gram")
     return by_context.mapInArrow(run, "gram long, odds long")
 
 
@@ -215,23 +245,24 @@ def text_scores(df: DataFrame, held_out: Column, key: str = "doc_id", text: str
         named = asked.filter(pc.is_valid(asked["word"]))
         count = dict(zip((w.encode() for w in named["word"].to_pylist()), named["count"].to_pylist(), strict=True))
         price = {w: math.log10((c + 1) / (trained + vocabulary + 1)) for w, c in count.items()}
-        tokens = [[*words(t), END_TOKEN.encode()] for t in whole]
+        learnt = {w for w, c in count.items() if c > 0}
+        tokens = [[*words(t), END_TOKEN] for t in whole]
 
         grams = asked.filter(pc.is_valid(asked["gram"]))
         known_grams, turns = grams["gram"].to_numpy(), grams["odds"].to_numpy()
         order = np.argsort(known_grams)
         known_grams, turns = known_grams[order], turns[order]
-        contexts = ByteContexts(whole)
+        contexts = Contexts(whole)
         table = np.stack([turns[np.searchsorted(known_grams, contexts.grams(o))].view(np.int8).reshape(-1, 8)
-                          for o in ORDERS], axis=1)
+                          [:, :SIGN_BITS] for o in ORDERS], axis=1)
         bits = mixed_bits(contexts, gated(table))
         return pa.table({
             "id": texts["id"], "held_out": texts["held_out"],
             "n_tokens": pa.array(map(len, tokens), pa.int64()),
-            "n_known": pa.array((sum(count[w] > 0 for w in t) for t in tokens), pa.int64()),
+            "n_known": pa.array((sum(map(learnt.__contains__, t)) for t in tokens), pa.int64()),
             "train_tokens": pa.array([trained] * len(whole), pa.int64()),
-            "base_score": pa.array(math.fsum(price[w] for w in t) for t in tokens),
-            "score": pa.array(-bits * math.log10(2)), "bits_per_byte": pa.array(bits / contexts.sizes)})
+            "base_score": pa.array(math.fsum(map(price.__getitem__, t)) for t in tokens),
+            "score": pa.array(-bits * math.log10(2)), "bits_per_byte": pa.array(bits / [len(t) + len(END) for t in whole])})
 
     schema = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
               "score double, bits_per_byte double")

@@ -16,29 +16,35 @@ SCHEMA = "doc_id long, text string, held_out boolean, block int, word string, gr
 WORDS = "The river ran past a mill and its old wheel turned slowly in the cold water near Zürich 漢字".split()
 
 
-def plain_bits(texts: list[str], learnt: list[bool]) -> list[float]:
-    """Bits of each text, with counts in dictionaries and a loop over bytes, bits and predictors."""
-    def lower(text):
-        return re.sub("[A-Z]", lambda m: m[0].lower(), text).encode() + b"\xff"
+def spell(text: str) -> list[int]:
+    common = " abcdefghijklmnopqrstuvwxyz\n,."
+    signs = []
+    for byte in re.sub("[A-Z]", lambda m: m[0].lower(), text).encode() + b"\xff":
+        known = common.find(chr(byte)) if byte < 128 else -1
+        signs += [known] if known >= 0 else [30 + (byte > 127), byte // 16, byte % 16]
+    return signs
+
 
+def plain_bits(texts: list[str], learnt: list[bool]) -> list[float]:
+    """Bits of each text, with counts in dictionaries and a loop over signs, bits and predictors."""
     follow = defaultdict(Counter)
     for text, use in zip(texts, learnt):
-        data = bytes(5) + lower(text)
-        for i in range(5, len(data)) if use else ():
-            for order in (1, 2, 3, 5):
-                follow[data[i - order:i]][data[i]] += 1
+        data = [0] * 4 + spell(text)
+        for i in range(4, len(data)) if use else ():
+            for order in (1, 2, 4):
+                follow[tuple(data[i - order:i])][data[i]] += 1
     out = []
     for text in texts:
-        data, bits = bytes(5) + lower(text), 0.0
-        for i in range(5, len(data)):
-            if (i - 5) % 4096 == 0:
-                weights = np.ones((4, 8))
-            odds = np.zeros((4, 8))
-            for k, order in enumerate((1, 2, 3, 5)):
-                counts = follow.get(data[i - order:i], {})
-                for bit in range(8):
-                    total = sum(n for b, n in counts.items() if b >> (8 - bit) == data[i] >> (8 - bit))
-                    taken = sum(n for b, n in counts.items() if b >> (7 - bit) == data[i] >> (7 - bit))
+        data, bits = [0] * 4 + spell(text), 0.0
+        for i in range(4, len(data)):
+            if (i - 4) % 4096 == 0:
+                weights = np.ones((3, 5))
+            odds = np.zeros((3, 5))
+            for k, order in enumerate((1, 2, 4)):
+                counts = follow.get(tuple(data[i - order:i]), {})
+                for bit in range(5):
+                    total = sum(n for s, n in counts.items() if s >> (5 - bit) == data[i] >> (5 - bit))
+                    taken = sum(n for s, n in counts.items() if s >> (4 - bit) == data[i] >> (4 - bit))
                     odds[k, bit] = max(-127, min(127, round(16 * math.log((taken + 0.3) / (total - taken + 0.3))))) / 16
             odds *= np.array(ts.GATE)[odds.any(axis=1).sum()][:, None]
             miss = 1 / (1 + np.exp(np.maximum((weights * odds).sum(0), -9)))
