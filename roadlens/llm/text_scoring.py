@@ -150,18 +150,18 @@ def mixed_bits(contexts: Contexts, odds: np.ndarray) -> np.ndarray:
     size = np.minimum(ends[text] - start, SEGMENT_SIGNS)
     order = np.argsort(-size, kind="stable")  # segments advance side by side, the longest first
     start, size = start[order], size[order]
-    weights = np.ones((len(start), *odds.shape[1:]), np.float32)
+    turns = odds.reshape(len(odds), -1)  # the bits of one predictor after those of another
+    weights = np.ones((len(start), turns.shape[1]), np.float32)
     cost = np.zeros(len(start))
     for step in range(int(size[0]) if len(size) else 0):
         live = int(np.searchsorted(-size, -step, "left"))
-        x = odds.take(contexts.at[start[:live] + step], axis=0)
-        w = weights[:live]
-        mixed = reduce(np.add, (w[:, k] * x[:, k] for k in range(x.shape[1])))
+        x, w = turns.take(contexts.at[start[:live] + step], axis=0), weights[:live]
+        said = w * x
+        mixed = reduce(np.add, (said[:, k:k + SIGN_BITS] for k in range(0, turns.shape[1], SIGN_BITS)))
         against = np.exp(-np.maximum(mixed, LEAST_ODDS))
-        cost[:live] += np.log((1 + against).prod(1))
+        cost[:live] += np.log(reduce(np.multiply, (1 + against).T))
         miss = RATE * against / (1 + against)
-        for k in range(x.shape[1]):
-            w[:, k] += miss * x[:, k]
+        w += np.concatenate([miss] * len(ORDERS), axis=1) * x
     return np.bincount(text[order], cost, len(ends)) / math.log(2)
 
 
