@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.text import WHITESPACE_CLASS
 from roadlens.functions.time import format_utc
 from roadlens.operators.dedup import deduplicate_sightings, distinct_records
+from roadlens.session import new_work_dir
 from roadlens.sources.messages import (
     CSV_TOPIC,
     JSON_TOPIC,
@@ -18,6 +19,7 @@ from roadlens.sources.messages import (
     render_csv_value,
 )
 from roadlens.sources.tables import PASS_FIELDS, read_table
+from roadlens.streaming import ingestion, jobs
 
 
 def ingest_pass_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,6 +39,18 @@ def ingest_per_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_by_topic(read_table(spark, base_dir, "pass_messages"))
 
 
+def ingest_passes_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sighting of the message topics once, with its first position and its number of deliveries.
+
+    The topics are read as a stream; malformed messages go to a quarantine
+    table beside the clean one.
+    """
+    work = new_work_dir(spark, "sightings")
+    messages = jobs.read_table_stream(spark, base_dir, "pass_messages")
+    jobs.run_available(ingestion.sightings_stream(messages, f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint"))
+    return ingestion.read_sightings(spark, f"{work}/clean")
+
+
 def pass_messages_of(passes: DataFrame) -> DataFrame:
     """Each distinct pass as an outgoing message: key = plate, value = CSV line."""
     p = distinct_records(passes)
@@ -166,6 +180,15 @@ SELECT topic, partition, "offset", false, NULL::BIGINT, NULL, NULL, NULL, NULL::
 FROM pass_messages WHERE topic NOT IN ('car_pass_csv', 'car_pass_json')
 """
 
+INGEST_PASSES_ONCE_SQL = f"""
+WITH ok AS (SELECT m.*, p.* EXCLUDE (topic, partition, "offset", ok)
+            FROM pass_messages m JOIN ({INGEST_PER_TOPIC_SQL}) p USING (topic, partition, "offset") WHERE p.ok)
+SELECT topic, partition, "offset", action_time, monitor_id, camera_id, car, speed, road_id, area_id, deliveries
+FROM (SELECT *, count(*) OVER (PARTITION BY topic, key, value) AS deliveries,
+             row_number() OVER (PARTITION BY topic, key, value ORDER BY timestamp, partition, "offset") AS n FROM ok)
+WHERE n = 1
+"""
+
 PUBLISH_PASSES_SQL = """
 SELECT pass_id, car AS key,
        concat_ws(',', coalesce(CAST(action_time AS VARCHAR), ''), coalesce(monitor_id, ''), coalesce(camera_id, ''),

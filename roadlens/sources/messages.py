@@ -72,14 +72,10 @@ def parse_csv_value(value: Column) -> Column:
     return F.struct(ok.alias("ok"), *[F.when(ok, parsed[c]).alias(c) for c in PARSED_COLUMNS])
 
 
-# A message is parsed as a field of an enclosing object whose last field must
-# also be read: anything before or after one complete object breaks that.
-_AFTER_MESSAGE = "after the message"
 _JSON_SCHEMA = T.StructType([
     T.StructField("message", T.StructType([
         T.StructField(k, T.LongType() if f == "action_time" else T.DoubleType() if f == "speed" else T.StringType())
         for f, keys in JSON_KEYS.items() for k in keys if k])),
-    T.StructField(_AFTER_MESSAGE, T.IntegerType()),
     T.StructField("_corrupt", T.StringType())])
 _STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
                 "allowNonNumericNumbers": "false"}
@@ -88,12 +84,16 @@ _STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "
 def parse_json_value(value: Column) -> Column:
     """Struct ``ok`` + the seven pass fields from one JSON message.
 
-    Ok when the value is one complete JSON object (nothing after it), its
-    action time is a JSON integer that fits a bigint and its speed is a
-    number or null. Keys match case-sensitively; the snake_case spelling of a
-    key is read when the camelCase key is absent. Extra keys are ignored.
+    Ok when the value is one complete JSON object (nothing before or after
+    it), its action time is a JSON integer that fits a bigint and its speed
+    is a number or null. Keys match case-sensitively; the snake_case spelling
+    of a key is read when the camelCase key is absent. Extra keys are ignored.
     """
-    enclosed = F.concat(F.lit('{"message":'), value, F.lit(f',"{_AFTER_MESSAGE}":1}}'))
+    # Spark reads the first value of a text and ignores the rest. So the message is put into an object that ends
+    # with a key made from its checksum: only a message that is one value leaves exactly these two keys.
+    last = F.concat(F.lit("end "), F.xxhash64(value).cast("string"))
+    enclosed = F.concat(F.lit('{"message":'), value, F.lit(',"'), last, F.lit('":1}'))
+    alone = F.json_object_keys(enclosed) == F.array(F.lit("message"), last)
     j = F.from_json(enclosed, _JSON_SCHEMA, _STRICT_JSON)
     message, keys = j["message"], F.json_object_keys(value)
 
@@ -101,8 +101,7 @@ def parse_json_value(value: Column) -> Column:
         camel, snake = JSON_KEYS[field]
         return F.when(F.array_contains(keys, camel), message[camel]).otherwise(message[snake]) if snake else message[camel]
 
-    ok = F.coalesce(message.isNotNull() & j["_corrupt"].isNull() & (j[_AFTER_MESSAGE] == 1)
-                    & pick("action_time").isNotNull(), F.lit(False))
+    ok = F.coalesce(alone & message.isNotNull() & j["_corrupt"].isNull() & pick("action_time").isNotNull(), F.lit(False))
     return F.struct(ok.alias("ok"), *[F.when(ok, pick(c)).alias(c) for c in PARSED_COLUMNS])
 
 
@@ -139,11 +138,6 @@ def parse_by_topic(messages: DataFrame, keep: list[str] | None = None) -> DataFr
         *[F.when(is_csv, F.col(f"_csv.{c}")).when(is_json, F.col(f"_json.{c}")).alias(c) for c in PARSED_COLUMNS])
 
 
-def split_ok(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows as typed passes, bad rows) of a parsed message table."""
-    return parsed.where(F.col("ok")), parsed.where(~F.col("ok"))
-
-
 def _speed_text(speed: Column) -> Column:
     """Speed as plain decimal text that reads back to the same double."""
     plain = speed.cast("string")

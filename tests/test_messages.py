@@ -18,6 +18,9 @@ GOOD_JSON = '{"actionTime":5,"monitorId":"0001","speed":60.5,"note":{"a":[1]}}'
     (GOOD_JSON + "," + GOOD_JSON, False, None, None),
     (GOOD_JSON + " junk}", False, None, None),
     (GOOD_JSON[:-9], False, None, None),
+    ('{"actionTime":1},"x":1', False, None, None),
+    ('{"actionTime":1},"message":{"actionTime":2}', False, None, None),
+    ('{"actionTime":1},"end 1":1}', False, None, None),
     ("{'actionTime':5,'monitorId':'0001','speed':1}", False, None, None),
     ('{"actionTime":5,"speed":"NaN"}', False, None, None),
     ('{"actionTime":5,"speed":NaN}', False, None, None),
