@@ -85,20 +85,28 @@ def test_merge_twice_changes_nothing(spark, tables_root):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
 
 
+def _closing_file(folder):
+    """A made-up pass in the far future closes the input: it moves the watermark past every real pass."""
+    import pandas as pd
+    pd.DataFrame({"pass_id": [-1], "action_time": [4_000_000_000], "monitor_id": ["9999"], "camera_id": ["1"],
+                  "car": ["END"], "speed": [0.0], "road_id": ["00"], "area_id": ["000"],
+                  "arrival_time": [pd.Timestamp("2100-01-01", tz="UTC")]}).to_parquet(
+        f"{folder}/passes-999.parquet", index=False, coerce_timestamps="us")
+
+
 def test_stateful_alerts_equal_table_alerts(spark, tables_root):
     base = tables_root / "sf0.001"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     import os
     os.makedirs(f"{work}/src")
     _split_into_files(spark, base, f"{work}/src", 3)
+    _closing_file(f"{work}/src")
     q = custom.alert_stream_to_table(spark, jobs.read_table_stream(spark, f"{work}/src", "passes", 1),
-                                     f"{work}/table", f"{work}/ckpt")
+                                     f"{work}/table", f"{work}/ckpt", delay="3 days")
     jobs.run_available(q)
-    got = {r.pass_id for r in sinks.read_batches(spark, f"{work}/table").collect()}
-    expected = {r.pass_id for r in traffic.traffic_cloned_plates(spark, str(base)).collect()}
-    # Rows released in event-time order give the table's alerts; a pass that arrives after the
-    # watermark has passed it can only be compared with the car's latest released pass.
-    assert len(got ^ expected) <= 0.05 * max(1, len(expected))
+    got = sorted(r.pass_id for r in sinks.read_batches(spark, f"{work}/table").collect())
+    expected = sorted(r.pass_id for r in traffic.traffic_cloned_plates(spark, str(base)).collect())
+    assert got == expected
 
 
 def test_keyed_process_gives_every_alert_of_the_table_job(spark, tables_root):
