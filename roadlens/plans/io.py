@@ -14,7 +14,7 @@ from roadlens.plans.traffic import ARRIVAL_ORDER, speeding_records
 from roadlens.session import new_work_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import PASS_FIELDS, PASS_RECORD, read_table
-from roadlens.streaming import jobs
+from roadlens.streaming import jobs, lateness
 
 CENTRAL_AREAS = ("001", "002", "003", "004")
 
@@ -111,6 +111,15 @@ def keyed_latest_pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.read_latest(spark, f"{work}/table", ["monitor_id"]).select("monitor_id", "pass_count")
 
 
+def stream_late_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The firing log of 10-minute windows kept by a streaming job: each fires when it closes and again per late pass."""
+    work = new_work_dir(spark, "late-windows")
+    jobs.run_available(lateness.late_window_stream(
+        jobs.read_table_stream(spark, base_dir, "passes"), ["monitor_id"], "pass_id", "action_time", "arrival_time",
+        work, f"{work}/checkpoint"))
+    return lateness.read_firings(spark, work, ["monitor_id"], ended=True)
+
+
 def resumable_max_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-car maximum speed kept by a checkpointed streaming job."""
     work = new_work_dir(spark, "max-speed")

@@ -52,6 +52,17 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
+def batch_before(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame | None:
+    """The last batch written before ``batch_id``; None if there is none."""
+    if not table_exists(spark, table_path):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in listed]
+    earlier = [n for name in names if name.startswith(f"{BATCH}=") and (n := int(name.split("=")[1])) < batch_id]
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{BATCH}={max(earlier)}") if earlier else None
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row last in ``order`` (a grouped ``max_by``)."""
     values = [c for c in rows.columns if c not in keys]
