@@ -52,6 +52,24 @@ def _start(df: DataFrame, checkpoint: str, handler, mode: str = "update", once:
     return w.start()
 
 
+def closing_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of one pass in the year 2255, which moves the watermark past every real pass."""
+    values = {"pass_id": F.lit(-1), "car": F.lit(""), "action_time": F.lit(9_000_000_000),
+              "arrival_time": F.timestamp_seconds(F.lit(9_000_000_000))}
+    schema = SCHEMAS["passes"]
+    row = spark.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    row.write.parquet(folder)
+    return spark.readStream.schema(schema).parquet(folder)
+
+
+def append_stream(rows: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append a stream's rows to ``table``, a folder for each micro-batch, which a replay overwrites."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, table, batch_id)
+
+    return _start(rows, checkpoint, store, mode="append", once=once)
+
+
 # --- speeding: stream-static lookup, keyed upsert --------------------------
 
 SPEEDING_KEYS = ["car", "action_time"]
