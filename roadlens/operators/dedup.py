@@ -13,6 +13,15 @@ def distinct_records(df: DataFrame, id_col: str = "pass_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def distinct_columns(df: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of every distinct record, its id among them.
+
+    Copies are equal in all columns, so they can be grouped by hashing these
+    columns, without the sorting that keeping a first row by id takes.
+    """
+    return df.select(*columns).distinct()
+
+
 def _order_struct(order: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 

@@ -29,6 +29,7 @@ SPLIT = "_split"
 HOT = "_hot"
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
+RANGES = 65_536  # of a hot key's order values, whose rows are counted before they are sliced
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -49,11 +50,19 @@ def split_hot_keys(df: DataFrame, keys: Sequence[str], order_value: str | Column
     """
     o = F.col(order_value) if isinstance(order_value, str) else order_value
     source = (counts_from if counts_from is not None else df).select(*keys, o.alias("_at"))
-    hot = staged(source.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_split)
-                 .select(*keys), "hot-keys")
-    values = source.join(hot, list(keys), "left_semi").groupBy(*keys, "_at").agg(F.count("*").alias("_n"))
-    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_at"))
-    slices = (values.withColumn("_slice", F.floor((upto - F.col("_n")) / rows_per_split))
+    width = F.ceil((F.max("_at") - F.min("_at") + 1) / RANGES)
+    hot = staged(source.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_at").alias("_low"), width.alias("_width"))
+                 .where(F.col("_n") > rows_per_split).drop("_n"), "hot-keys")
+    if hot.isEmpty():
+        return df.withColumn(SPLIT, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+    # Running counts come from two levels, so no task holds all order values of a key.
+    part = [*keys, "_range"]
+    values = (source.join(hot, list(keys)).withColumn("_range", F.floor((F.col("_at") - F.col("_low")) / F.col("_width")))
+              .groupBy(*part, "_at").agg(F.count("*").alias("_n")))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy(*part).agg(F.sum("_n").alias("_rows")).select(*part, F.sum("_rows").over(earlier).alias("_before"))
+    upto = F.coalesce("_before", F.lit(0)) + F.sum("_n").over(Window.partitionBy(*part).orderBy("_at"))
+    slices = (values.join(ranges, part).withColumn("_slice", F.floor((upto - F.col("_n")) / rows_per_split))
               .groupBy(*keys, "_slice").agg(F.min("_at").alias("_from")))
     starts = staged(slices.groupBy(*keys).agg(F.sort_array(F.collect_list("_from")).alias("_starts")), "hot-slices")
     begun = F.size(F.filter("_starts", lambda start: start <= F.col("_at")))

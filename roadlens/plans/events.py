@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators import ordered
-from roadlens.operators.dedup import distinct_records
+from roadlens.operators.dedup import distinct_columns, distinct_records
 from roadlens.operators.lateness import classified_rows, watermark_before, window_firings
 from roadlens.operators.lookup import join_inner_dimension, lookup_default
 from roadlens.operators.windows import (
@@ -91,7 +91,7 @@ def running_fastest_pass(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pass_count_changelog_of(passes: DataFrame, rows_per_split: int = RPS) -> DataFrame:
     """Per-monitor running counts as a retract/add changelog, in arrival order."""
-    p = distinct_records(passes).select("pass_id", "monitor_id", "arrival_time")
+    p = distinct_columns(passes, "pass_id", "monitor_id", "arrival_time")
     p = p.withColumn("_t", F.unix_micros("arrival_time"))
     p = ordered.split_hot_keys(p, ["monitor_id"], "_t", rows_per_split)
     p = ordered.positions(p, ["monitor_id"], ARRIVAL_ORDER, "seq")
@@ -210,7 +210,7 @@ def speed_threshold_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- watermarks and late data -------------------------------------------
 
 def watermark_progress_of(passes: DataFrame, delay_s: int = 5) -> DataFrame:
-    p = distinct_records(passes).select("pass_id", "action_time", "arrival_time")
+    p = distinct_columns(passes, "pass_id", "action_time", "arrival_time")
     return watermark_before(p, ARRIVAL_ORDER, "action_time", delay_s).select("pass_id", "watermark")
 
 
@@ -220,7 +220,7 @@ def watermark_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _classified(passes: DataFrame) -> DataFrame:
-    p = distinct_records(passes).select("pass_id", "monitor_id", "action_time", "arrival_time")
+    p = distinct_columns(passes, "pass_id", "monitor_id", "action_time", "arrival_time")
     return classified_rows(p, ARRIVAL_ORDER, "action_time", size_s=600, delay_s=60, lateness_s=300)
 
 
@@ -248,7 +248,7 @@ def too_late_passes(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- lookups ---------------------------------------------------------------
 
 def pass_area_names_of(passes: DataFrame, areas: DataFrame) -> DataFrame:
-    p = distinct_records(passes).select("pass_id", "area_id")
+    p = distinct_columns(passes, "pass_id", "area_id")
     return lookup_default(p, areas, "area_id", "area_name", UNKNOWN_AREA).select("pass_id", "area_id", "area_name")
 
 
@@ -258,7 +258,7 @@ def pass_area_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pass_monitor_inner_lookup_of(passes: DataFrame, monitors: DataFrame) -> DataFrame:
-    p = distinct_records(passes).select("pass_id", "monitor_id")
+    p = distinct_columns(passes, "pass_id", "monitor_id")
     m = monitors.select("monitor_id", "speed_limit", F.col("road_id").alias("monitor_road_id"),
                         F.col("area_id").alias("monitor_area_id"))
     return join_inner_dimension(p, m, "monitor_id").select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.exact import exact_avg
-from roadlens.operators.dedup import distinct_records
+from roadlens.operators.dedup import distinct_columns, distinct_records
 from roadlens.operators.lateness import watermark_before
 from roadlens.operators.routing import parity_tag, place_by_rule, rebalance, rows_per_partition, tag_rows
 from roadlens.plans.traffic import ARRIVAL_ORDER, speeding_records
@@ -37,7 +37,7 @@ def rebalance_passes(spark: SparkSession, base_dir: str, partitions: int = 5) ->
 
 def partition_passes_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct passes placed by rule: four central areas in partition 0, the rest in 1."""
-    p = distinct_records(read_table(spark, base_dir, "passes")).select("pass_id", "area_id")
+    p = distinct_columns(read_table(spark, base_dir, "passes"), "pass_id", "area_id")
     rule = F.when(F.col("area_id").isin(*CENTRAL_AREAS), F.lit(0)).otherwise(F.lit(1))
     placed = place_by_rule(p, rule, 2)
     return placed.select("pass_id", F.spark_partition_id().alias("partition"))
@@ -86,7 +86,7 @@ def stream_congestion_exact(passes: DataFrame, delay_s: int = 60) -> DataFrame:
     own streaming watermark advances per micro-batch (see
     ``roadlens.streaming.jobs.congestion_stream``).
     """
-    p = distinct_records(passes).select("pass_id", "monitor_id", "speed", "action_time", "arrival_time")
+    p = distinct_columns(passes, "pass_id", "monitor_id", "speed", "action_time", "arrival_time")
     p = watermark_before(p, ARRIVAL_ORDER, "action_time", delay_s)
     base = F.col("action_time") - F.pmod(F.col("action_time"), F.lit(60))
     p = p.withColumn("_ws", F.explode(F.sequence(base - 240, base, F.lit(60).cast("long"))))

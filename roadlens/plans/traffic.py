@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.exact import exact_avg, exceeds
 from roadlens.functions.time import format_utc
 from roadlens.operators import ordered
-from roadlens.operators.dedup import distinct_records, first_per_key, last_per_key
+from roadlens.operators.dedup import distinct_columns, distinct_records, first_per_key, last_per_key
 from roadlens.operators.lookup import on_watchlist
 from roadlens.operators.patterns import consecutive_matches
 from roadlens.operators.windows import sliding_windows
@@ -172,8 +172,7 @@ def cloned_plate_alerts(passes: DataFrame, max_gap_s: int = 10,
     Passes of a car are ordered by event time, then ``pass_id``; the alert is
     stamped with the later pass's time in epoch milliseconds.
     """
-    p = distinct_records(passes.where(F.col("car").isNotNull())).select(
-        "pass_id", "car", "monitor_id", "action_time")
+    p = distinct_columns(passes.where(F.col("car").isNotNull()), "pass_id", "car", "monitor_id", "action_time")
     p = ordered.split_hot_keys(p, ["car"], "action_time", rows_per_split,
                                counts_from=passes.where(F.col("car").isNotNull()))
     p = ordered.previous_row(p, ["car"], EVENT_ORDER, ["monitor_id", "action_time"], "prev")
@@ -243,8 +242,7 @@ def dangerous_driving_alerts(passes: DataFrame, speeding_history: DataFrame, fac
     earliest pass that starts a match is reported, and the scan resumes after
     the match's last pass.
     """
-    p = distinct_records(passes.where(F.col("car").isNotNull())).select(
-        "pass_id", "car", "action_time", "speed")
+    p = distinct_columns(passes.where(F.col("car").isNotNull()), "pass_id", "car", "action_time", "speed")
     limits = first_recorded_limits(speeding_history)
     p = p.join(limits, "car", "left")
     limit = F.coalesce(F.col("limit_speed"), F.lit(default_limit))
