@@ -14,9 +14,10 @@ from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable
 
-# Entries a dictionary may hold before it starts anew, which bounds a task's
-# memory; frequent parts return at once.
-MAX_PARTS = 2_000_000
+# Bytes that a worker's dictionaries may hold before they start anew; frequent
+# parts return at once. An entry takes about so many beside its own text.
+MAX_BYTES = 32_000_000
+ENTRY_BYTES = 150
 ENCODE_AT_ONCE = 20_000
 
 
@@ -62,9 +63,11 @@ class PreTokenCounter:
     def __init__(self, definition: str):
         self.tokenizer = _tokenizer(definition)
         self.known: dict[str, int] = {}
+        self.held = 0
 
     def _learn(self, parts: Iterable[str]) -> None:
         new = [p for p in parts if p not in self.known]
+        self.held += sum(map(len, new)) + ENTRY_BYTES * len(new)
         for i in range(0, len(new), ENCODE_AT_ONCE):
             some = new[i:i + ENCODE_AT_ONCE]
             self.known.update(zip(some, map(len, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)),
@@ -72,8 +75,9 @@ class PreTokenCounter:
 
     def counts(self, texts: list[str]) -> list[int]:
         """Tokens of each text: frequencies of its pre-tokens joined to the pieces of each distinct one."""
-        if len(self.known) > MAX_PARTS:
+        if self.held > MAX_BYTES:
             self.known.clear()
+            self.held = 0
         frequencies = []
         for text in texts:
             first, *rest = self.CUT.split(text)
@@ -100,6 +104,7 @@ class WordEncoder:
         self.tokenizer = _tokenizer(definition)
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
+        self.held = 0
 
     def _learn(self, words: set[bytes]) -> None:
         split, missing = [], set()
@@ -110,6 +115,7 @@ class WordEncoder:
             split.append((word, head, tail))
             missing.update(p for p in (head, tail) if p not in self.parts)
         new = list(missing)
+        self.held += sum(2 * len(word) + ENTRY_BYTES for word, _, _ in split) + sum(2 * len(p) + ENTRY_BYTES for p in new)
         for i in range(0, len(new), ENCODE_AT_ONCE):
             some = new[i:i + ENCODE_AT_ONCE]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
@@ -117,9 +123,10 @@ class WordEncoder:
         self.known.update((word, self.parts[head] + self.parts[tail]) for word, head, tail in split)
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) + len(self.parts) > MAX_PARTS:
+        if self.held > MAX_BYTES:
             self.known.clear()
             self.parts = {"": b""}
+            self.held = 0
         # bytes.split cuts at ASCII white space only, which the tokenizer drops between words.
         split = [text.encode().split() for text in texts]
         self._learn(set().union(*split))
