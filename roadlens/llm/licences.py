@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.common import let, read_table
 
+# Licences that differ from one another by a word or a number, and the notices that all of a family use.
+GNU = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+GNU_NOTICES = (
+    "This work is licensed under the GNU {family} Public License, version {version}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {family} Public "
+    "License as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+    "any later version.",
+)
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+CREATIVE_COMMONS_NOTICES = ("Licensed under CC {short} 4.0.",
+                            "This work is licensed under a Creative Commons {long} 4.0 International License.")
+
 # Licence name and a notice or paragraph by which it is granted.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -26,21 +43,15 @@ TEMPLATES = (
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
             "subject to the following conditions:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
             "copies."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License."),
+    *((name, notice.format(family=family, version=version))
+      for name, family, version in GNU for notice in GNU_NOTICES),
+    *((f"CC-{short}-4.0", notice.format(short=short, long=long))
+      for short, long in CREATIVE_COMMONS for notice in CREATIVE_COMMONS_NOTICES),
 )
 LEAST_DICE = 0.8
 NOT_WORDS = r"[^\p{L}\p{N}]+"

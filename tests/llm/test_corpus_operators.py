@@ -243,6 +243,23 @@ def test_licence_notices_are_found_within_lines_and_across_them(spark):
     assert found == [[(0, "MIT")], [(2, "MIT")], [(0, "MIT")], [(0, "MIT"), (1, "CC-BY-4.0")], [(0, "MIT")]]
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License " \
+          "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("program", "General", "2"): "GPL-2.0", gnu.format("program", "General", "3"): "GPL-3.0",
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1", gnu.format("library", "Lesser General", "3"): "LGPL-3.0",
+        gnu.format("program", "Affero General", "3"): "AGPL-3.0",
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+    }
+    for code, name in licences.CREATIVE_COMMONS:
+        texts[f"Our text. This work is licensed under a Creative Commons {name} 4.0 International License."] = f"CC-{code}-4.0"
+        texts[f"Licensed under CC {code} 4.0. See there."] = f"CC-{code}-4.0"
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: [n.licence for n in r.n] for r in df.select("text", licences.licence_notices(df.text).alias("n")).collect()}
+    assert found == {text: [name] for text, name in texts.items()}
+
+
 def test_neighbours_reach_nine_tenths_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))
