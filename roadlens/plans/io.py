@@ -14,7 +14,7 @@ from roadlens.plans.traffic import ARRIVAL_ORDER, speeding_records
 from roadlens.session import new_work_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import PASS_FIELDS, PASS_RECORD, read_table
-from roadlens.streaming import jobs, lateness
+from roadlens.streaming import jobs, lateness, running
 
 CENTRAL_AREAS = ("001", "002", "003", "004")
 
@@ -120,6 +120,29 @@ def stream_late_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.read_firings(spark, work, ["monitor_id"], ended=True)
 
 
+def _streamed(spark: SparkSession, base_dir: str, transform) -> DataFrame:
+    """The rows that ``transform`` appends to a table while the pass table is read as a stream."""
+    work = new_work_dir(spark, "running")
+    rows = transform(jobs.read_table_stream(spark, base_dir, "passes"))
+    jobs.run_available(jobs.append_stream(rows, f"{work}/table", f"{work}/checkpoint"))
+    return sinks.read_batches(spark, f"{work}/table").drop(sinks.BATCH)
+
+
+def stream_running_max_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pass with the highest speed of its car so far, from a stream."""
+    return _streamed(spark, base_dir, running.max_speed_so_far)
+
+
+def stream_pass_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each monitor's pass count as retractions and additions, from a stream."""
+    return _streamed(spark, base_dir, running.pass_count_changes)
+
+
+def stream_speed_sum_last5_every2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On every second pass of a car the speed sum over its last five passes, from a stream."""
+    return _streamed(spark, base_dir, lambda passes: running.speed_sums_of_last(passes, size=5, every=2))
+
+
 def resumable_max_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-car maximum speed kept by a checkpointed streaming job."""
     work = new_work_dir(spark, "max-speed")
