@@ -13,6 +13,9 @@ job that applies it to the standard tables (``documents``, ``pages``,
   sharding        shards below a byte limit by extendible hashing
   licences        licence notices by bigram overlap with templates
   vector_search   nearest neighbours through pivot permutations
+  vector_codes    short codes for vectors by product quantization
+  source_divergence  how the sources of a language differ in their words
+  text_scoring    log-probabilities by words and by context mixing
   url_filter      allow/block rules, then a character language model
 
 Nothing else in the library imports this package.
