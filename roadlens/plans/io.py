@@ -14,7 +14,7 @@ from roadlens.plans.traffic import ARRIVAL_ORDER, speeding_records
 from roadlens.session import new_work_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import PASS_FIELDS, PASS_RECORD, read_table
-from roadlens.streaming import jobs, lateness, running
+from roadlens.streaming import jobs, lateness, running, windows
 
 CENTRAL_AREAS = ("001", "002", "003", "004")
 
@@ -143,6 +143,22 @@ def stream_speed_sum_last5_every2(spark: SparkSession, base_dir: str) -> DataFra
     return _streamed(spark, base_dir, lambda passes: running.speed_sums_of_last(passes, size=5, every=2))
 
 
+def _ended_windows(spark: SparkSession, base_dir: str, transform) -> DataFrame:
+    """As ``_streamed``, with a last pass far in the future that ends every window."""
+    closing = jobs.closing_pass(spark, new_work_dir(spark, "closing"))
+    return _streamed(spark, base_dir, lambda passes: transform(passes.unionByName(closing)))
+
+
+def stream_distinct_cars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact number of distinct cars per monitor and hour, each hour given out once when it has ended."""
+    return _ended_windows(spark, base_dir, windows.distinct_cars)
+
+
+def stream_cumulative_pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each monitor's passes since midnight, given out after every hour."""
+    return _ended_windows(spark, base_dir, windows.pass_counts_since_midnight)
+
+
 def resumable_max_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-car maximum speed kept by a checkpointed streaming job."""
     work = new_work_dir(spark, "max-speed")

@@ -7,9 +7,10 @@ import tempfile
 
 import pytest
 
-from roadlens.plans import pairs
+from roadlens.operators.joins import in_sessions, session_pairs
+from roadlens.plans import events, pairs
 from roadlens.sources import sinks
-from roadlens.streaming import jobs, joins
+from roadlens.streaming import jobs, joins, windows
 from tests.compare import assert_same, duck
 from tests.test_streaming import _closing_file, _split_into_files
 
@@ -28,3 +29,61 @@ def test_stream_join_equals_table_join(spark, tables_root, join, sql):
     stream = join(jobs.read_table_stream(spark, f"{work}/src", "passes", 1))
     jobs.run_available(jobs.append_stream(stream, f"{work}/table", f"{work}/ckpt"))
     assert assert_same(sinks.read_batches(spark, f"{work}/table").drop(sinks.BATCH), duck(base), sql) > 0
+
+
+@pytest.fixture
+def pass_files(spark, tables_root, tmp_path):
+    """The passes in three files by time of arrival, and a last one that ends the input."""
+    _split_into_files(spark, tables_root / "sf0.001", str(tmp_path), 3)
+    _closing_file(str(tmp_path))
+    return str(tmp_path)
+
+
+def test_stream_session_join_equals_table_join(spark, tables_root, pass_files):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    passes = jobs.read_table_stream(spark, pass_files, "passes", 1)
+    jobs.run_available(joins.road_pairs_in_session(passes, work, f"{work}/ckpt", delay_s=10_000 * 86_400))
+    found = joins.read_road_pairs_in_session(spark, work)
+    assert assert_same(found, duck(tables_root / "sf0.001"), pairs.ROAD_PAIR_SESSION_JOIN_SQL) > 0
+
+
+def _road_passes(spark, rows):
+    """Rows made up for the test: (id, seconds, road)."""
+    return spark.createDataFrame([(i, t, "car", road) for i, t, road in rows],
+                                 "pass_id long, action_time long, car string, road_id string")
+
+
+def test_late_row_merges_two_open_sessions_and_a_restart_keeps_them(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "pass_id long, action_time long, car string, road_id string"
+    batches = [[(1, 0, "01"), (2, 500, "02")],  # 500 seconds apart: two sessions so far
+               [(3, 250, "03"), (3, 250, "01"), (3, 250, "01")],  # joins them; copies count once
+               [(4, 5000, "02")],  # ends the session
+               [(5, 510, "02"), (6, 5100, "01"), (7, 90_000, "09")]]  # 5 comes too late; 7 only tells the time
+    for k, rows in enumerate(batches):
+        _road_passes(spark, rows).coalesce(1).write.parquet(f"{work}/src/{k}")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/src/*")
+        jobs.run_available(joins.road_pairs_in_session(stream, work, f"{work}/ckpt", gap_s=300, delay_s=600))
+    found = joins.read_road_pairs_in_session(spark, work).selectExpr(
+        "unix_seconds(session_start)", "left_pass_id", "right_pass_id").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2), (0, 3, 2), (5000, 6, 4)]
+
+
+def test_large_session_is_cut_into_parts_without_losing_pairs(spark):
+    rows = spark.range(60).selectExpr("'a' AS k", "id AS t", "cast(id % 2 AS int) AS side", "id")
+    numbered = in_sessions(rows, "k", "t", 10)
+    whole = session_pairs(numbered, "k", "t", "l", "r")
+    parts = session_pairs(numbered, "k", "t", "l", "r", pairs_per_part=7)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+    assert parts.count() == 900
+
+
+@pytest.mark.parametrize(("stream", "sql"), [
+    (windows.distinct_cars, events.DISTINCT_CARS_PER_MONITOR_WINDOW_SQL),
+    (windows.pass_counts_since_midnight, events.CUMULATIVE_PASS_COUNTS_SQL),
+], ids=["distinct cars", "since midnight"])
+def test_ended_windows_equal_table_job(spark, tables_root, pass_files, stream, sql):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = stream(jobs.read_table_stream(spark, pass_files, "passes", 1), delay="10000 days")
+    jobs.run_available(jobs.append_stream(rows, f"{work}/table", f"{work}/ckpt"))
+    assert assert_same(sinks.read_batches(spark, f"{work}/table").drop(sinks.BATCH), duck(tables_root / "sf0.001"), sql) > 0
