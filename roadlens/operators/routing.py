@@ -16,9 +16,10 @@ def parity_tag(value: Column) -> Column:
     return F.when(F.pmod(value, F.lit(2)) == 0, F.lit("even")).otherwise(F.lit("odd"))
 
 
-def write_tagged(df: DataFrame, path: str, tag: str = "tag", fmt: str = "parquet") -> None:
-    """Write each tag's rows to its own folder (``tag=<value>``) in one parallel job."""
-    df.write.mode("overwrite").partitionBy(tag).format(fmt).save(path)
+def write_tagged(df: DataFrame, path: str, tag: str = "tag") -> DataFrame:
+    """Write each tag's rows to its own folder (``tag=<value>``) in one parallel job; all of them, read back."""
+    df.write.mode("overwrite").partitionBy(tag).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:

@@ -23,12 +23,6 @@ from roadlens.sources import sinks
 from roadlens.sources.tables import read_table
 
 
-def _written(rows: DataFrame, table: str, run_no: int) -> DataFrame:
-    """``rows`` as the run's batch of a table, read back; running again overwrites it."""
-    sinks.write_batch(rows, table, run_no)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table}/{sinks.BATCH}={run_no}")
-
-
 def enforcement_run(passes: DataFrame, monitors: DataFrame, speeding_history: DataFrame, violations: DataFrame,
                     folder: str, run_no: int = 0) -> DataFrame:
     """Tracks of all listed cars, with those flagged that only this run's alerts have listed.
@@ -37,21 +31,21 @@ def enforcement_run(passes: DataFrame, monitors: DataFrame, speeding_history: Da
     ``folder``. Alerts have new violation ids, fixed by the alert's pass and
     kind, so a repeated run leaves the same rows.
     """
-    speeding = _written(merged_speeding_history(speeding_history, speeding_records(passes, monitors)),
-                        f"{folder}/speeding", run_no)
+    speeding = sinks.stored(merged_speeding_history(speeding_history, speeding_records(passes, monitors)),
+                            f"{folder}/speeding", run_no)
     # One record per car and time is left, so the earliest needs no id to break ties.
     dangerous = dangerous_driving_alerts(passes, speeding.withColumn("id", F.lit(0)))
     last = violations.agg(F.max("violation_id")).first()[0] or 0
     first = passes.agg(F.min("pass_id")).first()[0] or 0
     number = 2 * (F.col("pass_id") - first) + (F.col("violation") == DANGEROUS_DRIVING).cast("long")
-    alerts = _written(cloned_plate_alerts(passes).unionByName(dangerous).select(
+    alerts = sinks.stored(cloned_plate_alerts(passes).unionByName(dangerous).select(
         (F.lit(last + 1) + number).alias("violation_id"), "car", "violation", "create_time"), f"{folder}/alerts", run_no)
 
     tracks = offender_tracks(passes, violations.select("car").unionByName(alerts.select("car")))
     listed = violations.select("car").where(F.col("car").isNotNull()).distinct().withColumn("listed", F.lit(True))
     flagged = (tracks.withColumn("car", F.col("cf1.car")).join(listed, "car", "left")
                .select("rowkey", "cf1", F.col("listed").isNull().alias("newly_listed")))
-    return _written(flagged, f"{folder}/tracks", run_no)
+    return sinks.stored(flagged, f"{folder}/tracks", run_no)
 
 
 def traffic_enforcement_run(spark: SparkSession, base_dir: str) -> DataFrame:

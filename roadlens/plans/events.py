@@ -21,6 +21,8 @@ from roadlens.operators.windows import (
     sliding_count_windows,
     windowed_count_sum,
 )
+from roadlens.session import new_work_dir
+from roadlens.sources import sinks
 from roadlens.sources.tables import read_table
 
 EVENT_ORDER = ["action_time", "pass_id"]
@@ -240,9 +242,10 @@ def too_late_passes_of(passes: DataFrame) -> DataFrame:
         "watermark")
 
 
-def too_late_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Passes past their window's allowed lateness: the side output."""
-    return too_late_passes_of(read_table(spark, base_dir, "passes"))
+def too_late_passes(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Passes past their window's allowed lateness, written to a table ``too_late`` of their own."""
+    late = too_late_passes_of(read_table(spark, base_dir, "passes"))
+    return sinks.stored(late, f"{out or new_work_dir(spark, 'late')}/too_late")
 
 
 # --- lookups ---------------------------------------------------------------

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from roadlens.functions.text import WHITESPACE_CLASS
 from roadlens.functions.time import format_utc
 from roadlens.operators.dedup import deduplicate_sightings, distinct_records
+from roadlens.operators.routing import write_tagged
 from roadlens.session import new_work_dir
+from roadlens.sources import sinks
 from roadlens.sources.messages import (
     CSV_TOPIC,
     JSON_TOPIC,
@@ -34,9 +36,10 @@ def ingest_pass_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_json_messages(m)
 
 
-def ingest_per_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every topic in one scan, each parsed with its own format."""
-    return parse_by_topic(read_table(spark, base_dir, "pass_messages"))
+def ingest_per_topic(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Every topic in one scan, each parsed with its own format and written to a folder of its own."""
+    passes = parse_by_topic(read_table(spark, base_dir, "pass_messages"))
+    return write_tagged(passes, f"{out or new_work_dir(spark, 'topics')}/passes", "topic")
 
 
 def ingest_passes_once(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,8 +60,10 @@ def pass_messages_of(passes: DataFrame) -> DataFrame:
     return p.select("pass_id", F.col("car").alias("key"), render_csv_value(p).alias("value"))
 
 
-def publish_passes_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pass_messages_of(read_table(spark, base_dir, "passes"))
+def publish_passes_to_topic(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Each pass as a message in the table ``messages``; ``write_topic`` sends such rows to a broker."""
+    messages = pass_messages_of(read_table(spark, base_dir, "passes"))
+    return sinks.stored(messages, f"{out or new_work_dir(spark, 'topic')}/messages")
 
 
 def union_feeds(passes: DataFrame, messages: DataFrame) -> DataFrame:
@@ -100,13 +105,16 @@ def validated_passes(passes: DataFrame) -> DataFrame:
     return p.withColumn("valid", F.col("reason").isNull())
 
 
-def validate_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validated_passes(read_table(spark, base_dir, "passes")).select("pass_id", "valid", "reason")
+def validate_passes(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Valid passes in one folder of the table ``passes``, the others in a second one with their reason."""
+    out = f"{out or new_work_dir(spark, 'validated')}/passes"
+    return write_tagged(validated_passes(read_table(spark, base_dir, "passes")), out, "valid").select("pass_id", "valid", "reason")
 
 
-def deduplicate_passes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pass log without re-delivered rows and double camera reads."""
-    return deduplicate_sightings(read_table(spark, base_dir, "passes"))
+def deduplicate_passes(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The pass log without re-delivered rows and double camera reads, as a table ``passes``."""
+    passes = deduplicate_sightings(read_table(spark, base_dir, "passes"))
+    return sinks.stored(passes, f"{out or new_work_dir(spark, 'distinct')}/passes")
 
 
 def formatted_times(passes: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from roadlens.functions.exact import exact_avg
 from roadlens.operators.dedup import distinct_columns, distinct_records
 from roadlens.operators.lateness import watermark_before
-from roadlens.operators.routing import parity_tag, place_by_rule, rebalance, rows_per_partition, tag_rows
-from roadlens.plans.traffic import ARRIVAL_ORDER, speeding_records
-from roadlens.session import new_work_dir
+from roadlens.operators.routing import parity_tag, place_by_rule, rebalance, rows_per_partition, tag_rows, write_tagged
+from roadlens.plans.traffic import ARRIVAL_ORDER, CONGESTION_FIELDS, CONGESTION_SQL, congestion_windows, speeding_records
+from roadlens.session import new_work_dir, staged
 from roadlens.sources import sinks
 from roadlens.sources.tables import PASS_FIELDS, PASS_RECORD, read_table
 from roadlens.streaming import jobs, lateness, running, windows
@@ -19,14 +19,11 @@ from roadlens.streaming import jobs, lateness, running, windows
 CENTRAL_AREAS = ("001", "002", "003", "004")
 
 
-def route_passes_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct pass tagged 'even' or 'odd' by its event second.
-
-    ``roadlens.operators.routing.write_tagged`` writes each tag to its own
-    folder in one job.
-    """
+def route_passes_by_tag(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Passes of even and of odd event seconds, each kind written to a folder of its own."""
     p = distinct_records(read_table(spark, base_dir, "passes"))
-    return tag_rows(p, parity_tag(F.col("action_time"))).select("pass_id", "tag")
+    tagged = tag_rows(p, parity_tag(F.col("action_time")))
+    return write_tagged(tagged, f"{out or new_work_dir(spark, 'tagged')}/passes").select("pass_id", "tag")
 
 
 def rebalance_passes(spark: SparkSession, base_dir: str, partitions: int = 5) -> DataFrame:
@@ -101,6 +98,27 @@ def stream_congestion_watermarked(spark: SparkSession, base_dir: str) -> DataFra
     return stream_congestion_exact(read_table(spark, base_dir, "passes"))
 
 
+def corrected_windows(complete: DataFrame, live: DataFrame) -> DataFrame:
+    """Windows whose live row is missing or counts fewer passes than the complete one, with both figures."""
+    before = live.select(F.col("start_time").alias("_start"), F.col("monitor_id").alias("_monitor"),
+                         F.col("avg_speed").alias("live_avg_speed"), F.col("car_count").alias("live_car_count"))
+    same = (F.col("start_time") == F.col("_start")) & F.col("monitor_id").eqNullSafe(F.col("_monitor"))
+    changed = ~F.col("car_count").eqNullSafe(F.col("live_car_count"))
+    return complete.join(before, same, "left").where(changed).select(
+        "start_time", "end_time", "monitor_id", "live_avg_speed", "live_car_count", "avg_speed", "car_count")
+
+
+def congestion_corrections(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Late passes brought into the table ``congestion``, which holds the live windows; what has changed."""
+    table = f"{out or new_work_dir(spark, 'corrections')}/congestion"
+    passes = read_table(spark, base_dir, "passes")
+    live = sinks.stored(stream_congestion_exact(passes), table, 0)
+    complete = congestion_windows(distinct_columns(passes, *CONGESTION_FIELDS))
+    corrections = staged(corrected_windows(complete, live), "corrections")
+    sinks.write_batch(corrections.select(*live.columns), table, 1)
+    return corrections
+
+
 # --- streaming jobs run to completion over the table -----------------------
 
 def keyed_latest_pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,6 +249,14 @@ SELECT ws * 1000 AS start_time, (ws + 300) * 1000 AS end_time, monitor_id,
 FROM w WHERE wm IS NULL OR wm < ws + 300 GROUP BY ws, monitor_id
 """
 
+CONGESTION_CORRECTIONS_SQL = f"""
+WITH live AS ({STREAM_CONGESTION_WATERMARKED_SQL}), complete AS ({CONGESTION_SQL})
+SELECT c.start_time, c.end_time, c.monitor_id, l.avg_speed AS live_avg_speed, l.car_count AS live_car_count,
+       c.avg_speed, c.car_count
+FROM complete c LEFT JOIN live l ON l.start_time = c.start_time AND l.monitor_id IS NOT DISTINCT FROM c.monitor_id
+WHERE l.car_count IS DISTINCT FROM c.car_count
+"""
+
 KEYED_LATEST_PASS_COUNTS_SQL = """
 SELECT monitor_id, count(DISTINCT pass_id) AS pass_count FROM passes GROUP BY monitor_id
 """

@@ -2,8 +2,9 @@
 
 Each ``*_records`` / ``*_windows`` function is a DataFrame -> DataFrame job
 that works on a table and on a stream; each function named after a job takes
-``(spark, base_dir)``, reads the tables it needs from ``base_dir`` and
-returns the job's result over the whole tables.
+``(spark, base_dir)``, reads the tables it needs from ``base_dir``, writes its
+result below the folder ``out`` and returns what it wrote. Without ``out`` it
+writes to a new folder below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from roadlens.functions.exact import exact_avg, exceeds
 from roadlens.functions.time import format_utc
 from roadlens.operators import ordered
-from roadlens.operators.dedup import distinct_columns, distinct_records, first_per_key, last_per_key
+from roadlens.operators.dedup import distinct_columns, first_per_key, last_per_key
 from roadlens.operators.lookup import on_watchlist
 from roadlens.operators.patterns import consecutive_matches
 from roadlens.operators.windows import sliding_windows
+from roadlens.session import new_work_dir
+from roadlens.sources import sinks
 from roadlens.sources.tables import read_table
 
 CLONED_PLATE = "涉嫌套牌车"          # "suspected cloned plate"
@@ -83,13 +86,17 @@ def strict_speeding_records(passes: DataFrame, monitors: DataFrame) -> DataFrame
                        "limit_speed", "action_time")
 
 
-def traffic_speeding_strict(spark: SparkSession, base_dir: str) -> DataFrame:
-    return strict_speeding_records(read_table(spark, base_dir, "passes"),
-                                   read_table(spark, base_dir, "monitors"))
+def traffic_speeding_strict(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Every pass over its limit, appended to the table ``speeding_strict``."""
+    rows = strict_speeding_records(read_table(spark, base_dir, "passes"), read_table(spark, base_dir, "monitors"))
+    return sinks.stored(rows, f"{out or new_work_dir(spark, 'traffic')}/speeding_strict")
 
 
 # --- congestion ----------------------------------------------------------
 
+CONGESTION_FIELDS = ("pass_id", "monitor_id", "speed", "action_time")
+
+
 def congestion_windows(passes: DataFrame, size_s: int = 300, slide_s: int = 60) -> DataFrame:
     """Mean speed and number of passes per monitor in sliding event-time windows.
 
@@ -121,29 +128,31 @@ def congestion_windows(passes: DataFrame, size_s: int = 300, slide_s: int = 60)
                              F.col("_n").cast("int").alias("car_count"))
 
 
-def traffic_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
-    return congestion_windows(distinct_records(read_table(spark, base_dir, "passes")))
+def traffic_congestion(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Five-minute windows sliding every minute, written to the table ``congestion``."""
+    windows = congestion_windows(distinct_columns(read_table(spark, base_dir, "passes"), *CONGESTION_FIELDS))
+    return sinks.stored(windows, f"{out or new_work_dir(spark, 'traffic')}/congestion")
 
 
 def slowest_monitors(congestion: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` slowest monitors per window; the busier wins a tie, then the lower id.
 
-    Means are compared at 9 decimals: a double sum depends on the order of
-    addition, which depends on partitioning, so two equal means could
-    otherwise differ in their last bit and rank differently from run to run.
+    Means come from exact sums, so their order is the same in every run.
     ``row_number() <= n`` lets Spark cut each partition to its top rows
     before the shuffle (WindowGroupLimit).
     """
     w = Window.partitionBy("end_time").orderBy(
-        F.round("avg_speed", 9).asc_nulls_last(), F.col("car_count").desc(), F.col("monitor_id").asc())
+        F.col("avg_speed").asc_nulls_last(), F.col("car_count").desc(), F.col("monitor_id").asc())
     return (congestion.withColumn("rn", F.row_number().over(w))
             .where(F.col("rn") <= n)
             .select("start_time", "end_time", "monitor_id", "avg_speed", "car_count",
                     F.col("rn").cast("int").alias("rn")))
 
 
-def traffic_congestion_top(spark: SparkSession, base_dir: str) -> DataFrame:
-    return slowest_monitors(congestion_windows(distinct_records(read_table(spark, base_dir, "passes"))))
+def traffic_congestion_top(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The two slowest monitors of each window of ``congestion``, written to the table ``congestion_top``."""
+    out = out or new_work_dir(spark, "traffic")
+    return sinks.stored(slowest_monitors(traffic_congestion(spark, base_dir, out)), f"{out}/congestion_top")
 
 
 def congestion_alerts_from(congestion: DataFrame, monitors: DataFrame, ratio: str = "0.5",
@@ -158,9 +167,11 @@ def congestion_alerts_from(congestion: DataFrame, monitors: DataFrame, ratio: st
             .select("start_time", "end_time", "monitor_id", "avg_speed", "car_count", "speed_limit"))
 
 
-def congestion_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    cong = congestion_windows(distinct_records(read_table(spark, base_dir, "passes")))
-    return congestion_alerts_from(cong, read_table(spark, base_dir, "monitors"))
+def congestion_alerts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Monitors at less than half their limit in a window of ``congestion``, appended to ``congestion_alerts``."""
+    out = out or new_work_dir(spark, "traffic")
+    alerts = congestion_alerts_from(traffic_congestion(spark, base_dir, out), read_table(spark, base_dir, "monitors"))
+    return sinks.stored(alerts, f"{out}/congestion_alerts")
 
 
 # --- cloned plates -------------------------------------------------------
@@ -183,8 +194,10 @@ def cloned_plate_alerts(passes: DataFrame, max_gap_s: int = 10,
                                (F.col("action_time") * 1000).alias("create_time"))
 
 
-def traffic_cloned_plates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cloned_plate_alerts(read_table(spark, base_dir, "passes"))
+def traffic_cloned_plates(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Cars seen at two monitors within ten seconds, appended to the alert table ``cloned_plates``."""
+    alerts = cloned_plate_alerts(read_table(spark, base_dir, "passes"))
+    return sinks.stored(alerts, f"{out or new_work_dir(spark, 'traffic')}/cloned_plates")
 
 
 # --- offender tracks -----------------------------------------------------
@@ -205,8 +218,10 @@ def offender_tracks(passes: DataFrame, violations: DataFrame) -> DataFrame:
     return best.select("rowkey", F.struct(*TRACK_FIELDS).alias("cf1"))
 
 
-def traffic_offender_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return offender_tracks(read_table(spark, base_dir, "passes"), read_table(spark, base_dir, "violations"))
+def traffic_offender_tracks(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Sightings of listed cars, written to the table ``tracks`` with one wide row per key."""
+    tracks = offender_tracks(read_table(spark, base_dir, "passes"), read_table(spark, base_dir, "violations"))
+    return sinks.stored(tracks, f"{out or new_work_dir(spark, 'traffic')}/tracks")
 
 
 # --- vehicles per area ---------------------------------------------------
@@ -221,8 +236,10 @@ def area_distribution(passes: DataFrame, size: str = "10 minutes", time_col: str
                     format_utc(F.col("w.end")).alias("window_end")))
 
 
-def traffic_area_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return area_distribution(read_table(spark, base_dir, "passes"))
+def traffic_area_distribution(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Distinct cars per area and ten minutes of arrival, appended to the table ``area_distribution``."""
+    cars = area_distribution(read_table(spark, base_dir, "passes"))
+    return sinks.stored(cars, f"{out or new_work_dir(spark, 'traffic')}/area_distribution")
 
 
 # --- dangerous driving ---------------------------------------------------
@@ -254,9 +271,10 @@ def dangerous_driving_alerts(passes: DataFrame, speeding_history: DataFrame, fac
                          (F.col("action_time") * 1000).alias("create_time"))
 
 
-def traffic_dangerous_driving(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dangerous_driving_alerts(read_table(spark, base_dir, "passes"),
-                                    read_table(spark, base_dir, "speeding_history"))
+def traffic_dangerous_driving(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Cars far above their limit three times in a row, appended to the alert table ``dangerous_driving``."""
+    alerts = dangerous_driving_alerts(read_table(spark, base_dir, "passes"), read_table(spark, base_dir, "speeding_history"))
+    return sinks.stored(alerts, f"{out or new_work_dir(spark, 'traffic')}/dangerous_driving")
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------
@@ -300,7 +318,7 @@ FROM w GROUP BY ws, monitor_id
 CONGESTION_TOP_SQL = f"""
 WITH c AS ({CONGESTION_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY end_time
-                                   ORDER BY round(avg_speed, 9) ASC NULLS LAST, car_count DESC, monitor_id ASC) AS rn
+                                   ORDER BY avg_speed ASC NULLS LAST, car_count DESC, monitor_id ASC) AS rn
       FROM c)
 SELECT start_time, end_time, monitor_id, avg_speed, car_count, CAST(rn AS INTEGER) AS rn FROM r WHERE rn <= 2
 """

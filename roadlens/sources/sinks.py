@@ -40,6 +40,12 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
+def stored(rows: DataFrame, table_path: str, run_no: int = 0) -> DataFrame:
+    """``rows`` as one run's batch of a table, read back; the same run again overwrites it."""
+    write_batch(rows, table_path, run_no)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table_path.rstrip('/')}/{BATCH}={int(run_no)}")
+
+
 def table_exists(spark: SparkSession, table_path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
