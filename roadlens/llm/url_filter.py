@@ -50,6 +50,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
 
 
+def scored_text(url: Column, host: Column) -> Column:
+    """What the models read: all after ``://`` with its query and fragment, or the whole text if there is no ``://``."""
+    at = F.instr(url, "://")
+    rest = F.coalesce(F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise(url), F.lit(""))
+    return F.concat(host, F.substring(rest, F.length(host) + 1, F.length(rest)))
+
+
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     """``(verdict, target)`` of the longest rule that fits a host, its subdomains included, and a path."""
     fitting = F.lit(None).cast("struct<verdict:string,target:string>")
@@ -96,16 +103,17 @@ def judge_urls(df: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, key: str
                url: str = "url") -> DataFrame:
     """One row per row of ``df``: ``key``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``score``.
 
-    ``score`` is null where a rule decides. URLs without a host are blocked.
-    If the rules allow or block nothing, the models cannot differ and every
-    other URL with a host is allowed. Null keys stay null; repeated URLs get
-    the same verdict.
+    ``score`` is null where a rule decides. Null and empty URLs give the
+    models nothing to read and are blocked. If the rules allow or block
+    nothing, the models cannot differ and every other URL is allowed. Null
+    keys stay null; repeated URLs get the same verdict.
     """
     host, path = host_and_path(F.col(url))
-    split = df.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
+    split = df.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"),
+                      scored_text(F.col(url), host).alias("site"))
     rows = staged(split.withColumn("r", matching_rule(F.col("host"), F.col("path"), rules)).select(
         "key", "host", "path", F.col("r.target").alias("rule"), F.col("r.verdict").alias("verdict"),
-        F.concat("host", "path").alias("site")), "urls")
+        "site"), "urls")
     held_out = F.pmod(F.xxhash64("site"), F.lit(HELD_OUT)) == 0
     examples = rows.where(F.col("verdict").isNotNull())
     judged = rows.where((F.col("verdict").isNull() | held_out) & (F.col("site") != "")).groupBy("site").agg(
@@ -122,7 +130,7 @@ def judge_urls(df: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, key: str
     if m["m_allow"] is not None and m["m_block"] is not None:
         a, b = m["s_allow"] + 1e-9, m["s_block"] + 1e-9
         threshold = (m["m_allow"] * b + m["m_block"] * a) / (a + b)
-    by_model = (F.when(F.col("host") == "", F.lit("block"))
+    by_model = (F.when(F.col("site") == "", F.lit("block"))
                 .when(F.col("score") >= threshold, F.lit("allow")).otherwise(F.lit("block")))
     open_scores = scores.where(F.col("verdict").isNull()).select("site", "score")
     return rows.join(open_scores, "site", "left").select(

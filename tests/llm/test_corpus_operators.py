@@ -288,6 +288,18 @@ def test_copies_of_a_vector_give_their_smallest_ids_and_leave_room_for_others(sp
     assert ids == {0: [3, 6, 9, 12, 15], 6: [0, 3, 9, 12, 15], 897: [0, 3, 6, 9, 12], 5000: [0, 3, 6, 9, 12]}
 
 
+def test_url_models_read_queries_and_urls_without_a_host(spark):
+    urls = [f"http://h{i}.com/fr/a?topic=news{i}" for i in range(60)] + [f"http://h{i}.com/de/a?topic=casino{i}" for i in range(60)]
+    urls += ["http://h1.net/a?topic=news7", "http://h1.net/a?topic=casino7", "/a?topic=news8", "/a?topic=casino8", "", None]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(df).collect()}
+    assert [got[i] for i in range(120, 126)] == ["allow", "block", "allow", "block", "block", "block"]
+
+
+def test_url_verdicts_over_an_empty_table(spark):
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_url_rules_win_by_length_and_the_model_learns_the_rest(spark):
     urls = ["https://a.example.org/es/1", "http://A.Example.ORG/en/2?q", "http://x.com/de/1#t", "http://notcom/fr/", None, "no url"]
     urls += [f"http://h{i}.com/fr/good{i}" for i in range(60)] + [f"http://h{i}.com/de/evil{i}" for i in range(60)]
@@ -298,7 +310,8 @@ def test_url_rules_win_by_length_and_the_model_learns_the_rest(spark):
     assert got[0] == ("a.example.org", "/es/1", "example.org/es/", "block")
     assert got[1] == ("a.example.org", "/en/2", "org/", "allow")
     assert got[2] == ("x.com", "/de/1", "com/de/", "block")
-    assert got[3][2] is None and got[4] == got[5] == ("", "", None, "block")
+    assert got[3][2] is None and got[4] == ("", "", None, "block")
+    assert got[5][:3] == ("", "", None)  # the models judge it, like every text without a rule
     assert (got[len(urls) - 2][3], got[len(urls) - 1][3]) == ("allow", "block")
 
 
