@@ -143,11 +143,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count_of(kind: int) -> Column:
+    # A second parameter of the lambda, even one with a default, would get the element's index.
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def private_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identifiers of every document: counts by kind, a digest of those of fixed form, and all spans."""
     found = find_private_data(read_table(spark, base_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [_count_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
                         _listed(F.sort_array(F.concat("spans", "learnt"))).alias("spans"))
 

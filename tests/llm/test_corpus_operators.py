@@ -166,6 +166,16 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
                      4: [("a@b.com", 0), ("_x@c.com", 0)], 5: []}
 
 
+def test_identifiers_are_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    texts = ["ask a@b.com or c@d.com at 10.0.0.1", "4111 1111 1111 1111 is the card, +1 555 010 9999 the phone", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone)
+              for r in private_data.private_data_report(spark, str(tmp_path)).collect()}
+    assert counts == {0: (2, 1, 0, 0), 1: (0, 0, 1, 1), 2: (0, 0, 0, 0)}
+
+
 def test_contexts_reveal_identifiers_of_unknown_form(spark):
     texts = [f"please call +1 555 010 {i:04} today about it" for i in range(30)]
     texts += ["please call QX-778812-Z today about it", "the part AB-123456 is on the shelf"]
