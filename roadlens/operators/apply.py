@@ -51,10 +51,14 @@ def map_with_resource(df: DataFrame, setup: Callable[[int], object],
 
 
 def grouped_map(df: DataFrame, group_cols: Sequence[str],
-                fn: Callable[[tuple, pd.DataFrame], Iterable[tuple] | pd.DataFrame], schema: T.StructType | str,
-                order_cols: Sequence[str] = ()) -> DataFrame:
+                fn: Callable[..., Iterable[tuple] | pd.DataFrame], schema: T.StructType | str,
+                order_cols: Sequence[str] = (), views: Sequence[Sequence[str]] | None = None) -> DataFrame:
     """Call ``fn(group_key, rows)`` once per group, many groups per Python call.
 
+    With ``views``, lists of columns, ``fn`` gets the rows once for each list,
+    with these columns only. They are picked once per batch, as picking
+    columns of every small group would take longer than most functions.
+
     Rows are hash-partitioned on the group columns and sorted within each
     partition, then one ``mapInArrow`` pass walks the groups in order; a
     group cut by a batch boundary is carried into the next batch. This
@@ -76,8 +80,11 @@ def grouped_map(df: DataFrame, group_cols: Sequence[str],
         return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, arrow_schema)],
                                           schema=arrow_schema)
 
-    def call(key: tuple, rows: pd.DataFrame, out: list) -> None:
-        res = fn(key, rows)
+    def viewed(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+        return [pdf] if views is None else [pdf[list(v)] for v in views]
+
+    def call(key: tuple, rows: list[pd.DataFrame], out: list) -> None:
+        res = fn(key, *rows)
         if isinstance(res, pd.DataFrame):
             out.extend(res[out_cols].itertuples(index=False, name=None))
         else:
@@ -105,15 +112,16 @@ def grouped_map(df: DataFrame, group_cols: Sequence[str],
             last = starts[-1]
             key_values = [pdf[c].to_numpy(dtype=object) for c in cols]
             out: list = []
+            frames = viewed(pdf)
             for a, b in zip(starts[:-1], starts[1:]):
-                call(tuple(v[a] for v in key_values), pdf.iloc[a:b], out)
+                call(tuple(v[a] for v in key_values), [f.iloc[a:b] for f in frames], out)
             carry = table.slice(int(last))
             if out:
                 yield emit(out)
         if carry is not None and carry.num_rows:
             pdf = carry.to_pandas(integer_object_nulls=True)
             out = []
-            call(tuple(pdf[c].to_numpy(dtype=object)[0] for c in cols), pdf, out)
+            call(tuple(pdf[c].to_numpy(dtype=object)[0] for c in cols), viewed(pdf), out)
             if out:
                 yield emit(out)
 
@@ -133,9 +141,9 @@ def window_function(df: DataFrame, keys: Sequence[str], ts: Column, size: str,
     n = len(keys)
 
     def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return fn(group[:n], group[n], group[n + 1], rows.drop(columns=["_ws", "_we"]))
+        return fn(group[:n], group[n], group[n + 1], rows)
 
-    return grouped_map(d, [*keys, "_ws", "_we"], run, schema)
+    return grouped_map(d, [*keys, "_ws", "_we"], run, schema, views=[df.columns])
 
 
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: Column, size: str,
@@ -163,9 +171,9 @@ def cogroup_windows(left: DataFrame, right: DataFrame, key: str, ts_left: Column
     lcols, rcols = left.columns, right.columns
     both = lw.unionByName(rw, allowMissingColumns=True)
 
-    def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def run(group: tuple, sides: pd.DataFrame, lrows: pd.DataFrame, rrows: pd.DataFrame) -> pd.DataFrame:
         # Rows come sorted by side, so the left rows are a prefix.
-        k = int(np.searchsorted(rows["_side"].to_numpy(), 1))
-        return fn(group[0], group[1], rows[lcols].iloc[:k], rows[rcols].iloc[k:])
+        k = int(np.searchsorted(sides["_side"].to_numpy(), 1))
+        return fn(group[0], group[1], lrows.iloc[:k], rrows.iloc[k:])
 
-    return grouped_map(both, [key, "_ws"], run, schema, order_cols=["_side"])
+    return grouped_map(both, [key, "_ws"], run, schema, order_cols=["_side"], views=[["_side"], lcols, rcols])
