@@ -41,6 +41,15 @@ class Store:
         self.timers.append(at)
 
 
+def test_a_car_has_one_timer_however_many_passes_wait():
+    store, processor = Store(), previous_pass_alerts()
+    processor.init(store)
+    frames = [pd.DataFrame({"pass_id": [i, i + 1], "monitor_id": ["a", "b"], "action_time": [50 - i, 60 - i]}) for i in (0, 2, 4)]
+    list(processor.handleInputRows(("car",), iter(frames), None))
+    assert len(store.rows) == 6
+    assert store.timers == [46_000]
+
+
 def test_groups_come_with_the_columns_of_each_view(spark):
     rows = spark.range(50).select((F.col("id") % 7).alias("k"), "id", (F.col("id") * 2).alias("twice"))
 
