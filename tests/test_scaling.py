@@ -50,6 +50,17 @@ def test_a_car_has_one_timer_however_many_passes_wait():
     assert store.timers == [46_000]
 
 
+def test_only_passes_of_the_joined_road_are_kept_to_find_copies(spark, tmp_path):
+    passes = [{"pass_id": i, "car": "c", "action_time": 1000 + i, "road_id": road} for i, road in enumerate(["01", "02", "03", None])]
+    table(spark, "passes", *passes, passes[0]).write.parquet(f"{tmp_path}/in/passes.parquet")
+    left, _ = joins.road_streams(jobs.read_table_stream(spark, f"{tmp_path}/in", "passes"), "0 seconds")
+    query = jobs.append_stream(left, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    jobs.run_available(query)
+    assert [r.left_pass_id for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [0]
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 1
+    assert query.recentProgress[0].eventTime["max"] == "1970-01-01T00:16:43.000Z"  # of all roads
+
+
 def test_groups_come_with_the_columns_of_each_view(spark):
     rows = spark.range(50).select((F.col("id") % 7).alias("k"), "id", (F.col("id") * 2).alias("twice"))
 
