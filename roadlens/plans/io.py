@@ -36,7 +36,8 @@ def partition_passes_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct passes placed by rule: four central areas in partition 0, the rest in 1."""
     p = distinct_columns(read_table(spark, base_dir, "passes"), "pass_id", "area_id")
     rule = F.when(F.col("area_id").isin(*CENTRAL_AREAS), F.lit(0)).otherwise(F.lit(1))
-    placed = place_by_rule(p, rule, 2)
+    # Only ids and places move to the two partitions; in order, the ids also take less space on the way.
+    placed = place_by_rule(p.select("pass_id", rule.alias("place")).sortWithinPartitions("pass_id"), F.col("place"), 2)
     return placed.select("pass_id", F.spark_partition_id().alias("partition"))
 
 

@@ -70,3 +70,12 @@ def test_groups_come_with_the_columns_of_each_view(spark):
 
     found = grouped_map(rows, ["k"], fn, "k long, ids long, twice long", views=[["id"], ["k", "twice"]]).collect()
     assert {tuple(r) for r in found} == {(k, sum(range(k, 50, 7)), 2 * sum(range(k, 50, 7))) for k in range(7)}
+
+
+def test_only_ids_and_places_are_moved_when_passes_are_placed(spark, tmp_path):
+    areas = ["001", "009", None, "004"]
+    table(spark, "passes", *[{"pass_id": i, "area_id": a} for i, a in enumerate(areas)]).write.parquet(f"{tmp_path}/passes.parquet")
+    placed = io.partition_passes_by_area(spark, str(tmp_path))
+    assert {tuple(r) for r in placed.collect()} == {(0, 0), (1, 1), (2, 1), (3, 0)}
+    moved = next(line for line in optimized(placed).splitlines() if "Repartition" in line)
+    assert "area_id" not in moved
