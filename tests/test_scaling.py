@@ -79,3 +79,13 @@ def test_only_ids_and_places_are_moved_when_passes_are_placed(spark, tmp_path):
     assert {tuple(r) for r in placed.collect()} == {(0, 0), (1, 1), (2, 1), (3, 0)}
     moved = next(line for line in optimized(placed).splitlines() if "Repartition" in line)
     assert "area_id" not in moved
+
+
+def test_passes_of_cars_never_listed_leave_before_copies_are_removed(spark):
+    at = pd.Timestamp(2000, unit="s").to_pydatetime()
+    passes = table(spark, "passes", *[{"pass_id": i, "car": c, "action_time": 1, "arrival_time": at} for i, c in [(1, "a"), (1, "a"), (2, "b"), (3, None)]])
+    listings = table(spark, "violations", {"violation_id": 7, "car": "a", "violation": "x", "create_time": 5},
+                     {"violation_id": 8, "car": None, "violation": "y", "create_time": 5})
+    tracks = offender_tracks_as_of_arrival_of(passes, listings)
+    assert [(r.pass_id, r.violation_id) for r in tracks.collect()] == [(1, 7)]
+    assert "LeftSemi" in optimized(tracks)
