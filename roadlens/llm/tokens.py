@@ -90,43 +90,83 @@ class PreTokenCounter:
                 for first, frequency in frequencies]
 
 
+def _size(word: bytes) -> int:
+    return 2 * len(word) + ENTRY_BYTES
+
+
 class WordEncoder:
     """Token ids as little-endian unsigned 32-bit numbers.
 
     For lower-casing tokenizers that drop white space and part letters from
     punctuation. A word of Latin letters with punctuation behind it is looked
     up as its lower-case letters and its punctuation, which many words share.
+    Letters a to z alone are what the tokenizer's rules would leave them, so
+    they go straight to its model.
+
+    When the dictionary is full, words that came up again stay. The others get
+    one more turn in ``older`` and then go, as most distinct words are rare.
     """
 
-    LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    # A to Z and, in UTF-8, the letters from À to ÿ; marks are those of ASCII but for the apostrophe.
+    LETTERS_THEN_MARKS = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, definition: str):
         self.tokenizer = _tokenizer(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
+        self.again: set[bytes] = set()
         self.held = 0
 
+    def _learn_whole(self, parts: list[bytes]) -> None:
+        others = []
+        for part in parts:
+            if part.isalpha() and part.islower():
+                self.known[part] = little_endian([token.id for token in self.model.tokenize(part.decode())])
+            else:
+                others.append(part)
+        for i in range(0, len(others), ENCODE_AT_ONCE):
+            some = others[i:i + ENCODE_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+            self.known.update((p, little_endian(e.ids)) for p, e in zip(some, encoded, strict=True))
+
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        new = words.difference(self.known)
+        back = new.intersection(self.older)
+        self.known.update([(word, self.older[word]) for word in back])
+        self.held += sum(map(_size, back))
+        new -= back
+        self.again |= words - new
+        return new
+
     def _learn(self, words: set[bytes]) -> None:
-        split, missing = [], set()
-        for word in words.difference(self.known):
-            text = word.decode()
-            simple = self.LETTERS_THEN_MARKS.fullmatch(text)
-            head, tail = (simple[1].lower(), simple[2]) if simple else (text, "")
-            split.append((word, head, tail))
-            missing.update(p for p in (head, tail) if p not in self.parts)
-        new = list(missing)
-        self.held += sum(2 * len(word) + ENTRY_BYTES for word, _, _ in split) + sum(2 * len(p) + ENTRY_BYTES for p in new)
-        for i in range(0, len(new), ENCODE_AT_ONCE):
-            some = new[i:i + ENCODE_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.parts.update((p, little_endian(e.ids)) for p, e in zip(some, encoded, strict=True))
-        self.known.update((word, self.parts[head] + self.parts[tail]) for word, head, tail in split)
+        known, split, parts = self.known, [], set()
+        new = self._unknown(words)
+        for word in new:
+            if word.isalpha() and word.islower():
+                parts.add(word)
+                continue
+            simple = self.LETTERS_THEN_MARKS.fullmatch(word)
+            head, tail = simple.groups() if simple else (word, b"")
+            if simple:
+                head = head.lower() if head.isascii() else head.decode().lower().encode()
+            parts.add(head)
+            if head != word:
+                parts.add(tail)
+                split.append((word, head, tail))
+        missing = self._unknown(parts)
+        self._learn_whole(list(missing))
+        known.update([(word, known[head] + known[tail]) for word, head, tail in split])
+        self.held += sum(map(_size, new | missing))
+
+    def _forget_rare(self) -> None:
+        self.older, self.known = self.known, {b"": b""} | {word: self.known[word] for word in self.again}
+        self.held = sum(map(_size, self.known))
+        self.again = set()
 
     def ids(self, texts: list[str]) -> list[bytes]:
         if self.held > MAX_BYTES:
-            self.known.clear()
-            self.parts = {"": b""}
-            self.held = 0
+            self._forget_rare()
         # bytes.split cuts at ASCII white space only, which the tokenizer drops between words.
         split = [text.encode().split() for text in texts]
         self._learn(set().union(*split))

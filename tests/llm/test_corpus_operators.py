@@ -25,6 +25,7 @@ from roadlens.llm import (
     quality_rules,
     sharding,
     token_counts,
+    tokens,
     url_filter,
     vector_search,
 )
@@ -129,6 +130,23 @@ def test_token_counts_equal_the_tokenizers(docs, no_docs):
     assert token_counts.count_tokens(no_docs, path).count() == 0
 
 
+def test_words_that_come_up_again_stay_known_when_the_dictionary_is_full(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    monkeypatch.setattr(tokens, "MAX_BYTES", 1000)
+    encoder = tokens.WordEncoder(tokens.load_tokenizer_text(path))
+    # Made up for the test, with special strings and letters that only combine in one case.
+    odd = ["A<|endoftext|>b <|ENDOFTEXT|> It's", "H\u0331 T\u0308 \u0130x 12ab a\x1cb don't!", "Often, OFTEN often", "", "ÉTÉ, été"]
+    for i in range(4):
+        texts = [f"Often {' '.join(f'rare{chr(97 + i)}{chr(97 + k)}' for k in range(20))}", *odd]
+        expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+        assert [list(np.frombuffer(ids, "<u4")) for ids in encoder.ids(texts)] == expected
+    encoder.ids(["something else"])
+    assert b"Often" in encoder.known and not {b"rareaa", b"rareda"} & set(encoder.known)
+
+
 def test_packed_sequences_hold_every_token_once_and_without_gaps(docs):
     from tokenizers import Tokenizer
 
