@@ -10,9 +10,10 @@ encoding the whole text.
 from __future__ import annotations
 
 import re
+import sys
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 # Bytes that a worker's dictionaries may hold before they start anew; frequent
 # parts return at once. An entry takes about so many beside its own text.
@@ -29,7 +30,6 @@ def load_tokenizer_text(path: str) -> str:
 
 def kept_in_worker(make: Callable[[str], object], definition: str) -> object:
     """``make(definition)``, made once per Python worker process and used by all its tasks."""
-    import sys
     from types import ModuleType
 
     store = sys.modules.setdefault("roadlens_worker_state", ModuleType("roadlens_worker_state")).__dict__
@@ -90,8 +90,8 @@ class PreTokenCounter:
                 for first, frequency in frequencies]
 
 
-def _size(word: bytes) -> int:
-    return 2 * len(word) + ENTRY_BYTES
+def _size(words: Collection[bytes]) -> int:
+    return 2 * sum(map(len, words)) + ENTRY_BYTES * len(words)
 
 
 class WordEncoder:
@@ -134,7 +134,7 @@ class WordEncoder:
         new = words.difference(self.known)
         back = new.intersection(self.older)
         self.known.update([(word, self.older[word]) for word in back])
-        self.held += sum(map(_size, back))
+        self.held += _size(back)
         new -= back
         self.again |= words - new
         return new
@@ -157,11 +157,11 @@ class WordEncoder:
         missing = self._unknown(parts)
         self._learn_whole(list(missing))
         known.update([(word, known[head] + known[tail]) for word, head, tail in split])
-        self.held += sum(map(_size, new | missing))
+        self.held += _size(new | missing)
 
     def _forget_rare(self) -> None:
         self.older, self.known = self.known, {b"": b""} | {word: self.known[word] for word in self.again}
-        self.held = sum(map(_size, self.known))
+        self.held = _size(self.known)
         self.again = set()
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -174,8 +174,6 @@ class WordEncoder:
 
 
 def little_endian(ids: list[int]) -> bytes:
-    import sys
-
     packed = array("I", ids)
     if sys.byteorder == "big":
         packed.byteswap()
